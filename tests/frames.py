@@ -28,7 +28,7 @@ def _cell(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, (np.floating,)):
         return _cell(float(v))
     if isinstance(v, (np.integer,)):
@@ -54,9 +54,23 @@ def _cell(v):
     return v
 
 
+def _sort_key(c):
+    if isinstance(c, float):
+        return (False, f"{c:.6g}")
+    return (c is None, str(c))
+
+
 def _rows(records: list[tuple]) -> list[tuple]:
     out = [tuple(_cell(c) for c in r) for r in records]
-    return sorted(out, key=lambda r: tuple((c is None, str(c)) for c in r))
+    return sorted(out, key=lambda r: tuple(_sort_key(c) for c in r))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
@@ -74,4 +88,4 @@ def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> None
     assert cols == want_cols, f"columns {cols} != {want_cols}"
     assert len(got) == len(want), f"{len(got)} rows != {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"first difference: {a} != {b}"
+        assert _close(a, b), f"first difference: {a} != {b}"
