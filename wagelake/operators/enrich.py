@@ -108,6 +108,36 @@ def salary_enriched(salary: DataFrame, employee: DataFrame, department: DataFram
     ).select(*ENRICHED_COLUMNS)
 
 
+def attach(fact: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join ``table``'s columns onto ``fact`` by ``keys``, as a plain join.
+
+    Repeated keys in ``table`` multiply fact rows; the silver fact avoids
+    that by computing totals and bands without joins.
+    """
+    return fact.join(table, keys, "left")
+
+
+def attach_monthly_total(kept: DataFrame) -> DataFrame:
+    """Kept payments with their employee-month total, by the literal join form."""
+    monthly = kept.groupBy("employee_id", "year", "month").agg(
+        F.sum("salary_amount").cast(TOTAL_TYPE).alias("total_monthly_salary"))
+    return attach(kept, monthly, ["employee_id", "year", "month"])
+
+
+def attach_yearly_total(kept: DataFrame) -> DataFrame:
+    """Kept payments with their employee-year total, by the literal join form."""
+    yearly = kept.groupBy("employee_id", "year").agg(
+        F.sum("salary_amount").cast(TOTAL_TYPE).alias("yearly_salary"))
+    return attach(kept, yearly, ["employee_id", "year"])
+
+
+def attach_category(kept: DataFrame, low=BAND_LOW, high=BAND_HIGH) -> DataFrame:
+    """Kept payments with their pay band joined back by (employee, department, payment)."""
+    keys = ["employee_id", "department_id", "salary_id"]
+    bands = kept.select(*keys, salary_band("salary_amount", low, high).alias("salary_category"))
+    return attach(kept, bands, keys)
+
+
 def salary_silver(enriched: DataFrame, run_date: dt.date) -> DataFrame:
     """The published silver payment table: the enriched fact without ids, with ``processed_date``."""
     return stamp_processed(enriched, run_date).select(*SALARY_SILVER_COLUMNS)
@@ -202,3 +232,73 @@ SELECT k.salary_id, k.employee_id, k.salary_amount,
          AS total_salary_value
 FROM kept k
 """
+
+AUDIT_COLUMNS_SQL = """
+SELECT *, current_date AS ingestion_date, 'salary.csv' AS source_file FROM salary
+"""
+
+DROP_INCOMPLETE_SQL = """
+SELECT * FROM salary
+WHERE salary_id IS NOT NULL AND employee_id IS NOT NULL AND department_id IS NOT NULL
+  AND salary_amount IS NOT NULL AND salary_date IS NOT NULL AND recorded_at IS NOT NULL
+"""
+
+EMPLOYEE_DIMENSION_SQL = """
+SELECT DISTINCT employee_id, employee_name, job_title FROM employee
+WHERE employee_id IS NOT NULL AND employee_name IS NOT NULL AND job_title IS NOT NULL
+  AND work_location IS NOT NULL
+"""
+
+DEPARTMENT_DIMENSION_SQL = """
+SELECT DISTINCT department_id, department_name FROM department
+WHERE department_id IS NOT NULL AND department_name IS NOT NULL
+"""
+
+CALENDAR_COLUMNS_SQL = """
+SELECT *, CAST(year(salary_date) AS INTEGER) AS year, CAST(month(salary_date) AS INTEGER) AS month
+FROM salary
+"""
+
+_COMPLETE = """
+WITH s AS (
+  SELECT DISTINCT * FROM salary
+  WHERE salary_id IS NOT NULL AND employee_id IS NOT NULL AND department_id IS NOT NULL
+    AND salary_amount IS NOT NULL AND salary_date IS NOT NULL AND recorded_at IS NOT NULL
+)
+"""
+
+JOIN_EMPLOYEE_SQL = _COMPLETE + """
+SELECT s.employee_id, s.salary_id, s.department_id, s.salary_amount, s.salary_date,
+       s.recorded_at, e.employee_name, e.job_title
+FROM s JOIN (""" + EMPLOYEE_DIMENSION_SQL + """) e ON s.employee_id = e.employee_id
+"""
+
+JOIN_DEPARTMENT_SQL = _COMPLETE + """
+SELECT s.department_id, s.salary_id, s.employee_id, s.salary_amount, s.salary_date,
+       s.recorded_at, d.department_name
+FROM s JOIN (""" + DEPARTMENT_DIMENSION_SQL + """) d ON s.department_id = d.department_id
+"""
+
+ATTACH_MONTHLY_TOTAL_SQL = KEPT_PAYMENTS_SQL + """
+SELECT k.employee_id, k.year, k.month, k.salary_id, k.employee_name, k.job_title,
+       k.department_id, k.department_name, k.salary_amount, k.salary_date,
+       CAST(sum(k.salary_amount) OVER (PARTITION BY k.employee_id, k.year, k.month)
+            AS DECIMAL(20,2)) AS total_monthly_salary
+FROM kept k
+"""
+
+ATTACH_YEARLY_TOTAL_SQL = KEPT_PAYMENTS_SQL + """
+SELECT k.employee_id, k.year, k.salary_id, k.employee_name, k.job_title,
+       k.department_id, k.department_name, k.salary_amount, k.salary_date, k.month,
+       CAST(sum(k.salary_amount) OVER (PARTITION BY k.employee_id, k.year)
+            AS DECIMAL(20,2)) AS yearly_salary
+FROM kept k
+"""
+
+ATTACH_CATEGORY_SQL = KEPT_PAYMENTS_SQL + """
+SELECT k.employee_id, k.department_id, k.salary_id, k.employee_name, k.job_title,
+       k.department_name, k.salary_amount, k.salary_date, k.year, k.month,
+       CASE WHEN k.salary_amount < 30000 THEN 'Low' WHEN k.salary_amount <= 60000 THEN 'Medium'
+            ELSE 'High' END AS salary_category
+FROM kept k
+"""

@@ -54,6 +54,82 @@ def salary_silver(spark: SparkSession, data_dir: str, run_date: dt.date | None =
                                 resolve_run_date(run_date))
 
 
+# --- steps of the silver job, one at a time ----------------------------------
+
+def parquet_scan(spark, data_dir):
+    """A payment table read from its Parquet folder."""
+    return read_layer(spark, f"{data_dir.rstrip('/')}/salary.parquet")
+
+
+def parquet_overwrite(spark, data_dir):
+    """Write the payment table twice to one folder; the second write replaces the first."""
+    out = run_folder(spark, "parquet_overwrite")
+    salary = read_raw(spark, data_dir, "salary")
+    write_layer(salary, out)
+    write_layer(salary, out)
+    return read_layer(spark, out)
+
+
+def audit_columns(spark, data_dir, run_date: dt.date | None = None):
+    """Payments with the bronze audit columns."""
+    from wagelake.plans.layers import resolve_run_date
+    return enrich.stamp_ingestion(read_raw(spark, data_dir, "salary"), "salary.csv",
+                                  resolve_run_date(run_date))
+
+
+def drop_incomplete(spark, data_dir):
+    """Payments with no null in any column; repeats kept."""
+    from wagelake.operators.cleaning import drop_incomplete as complete_rows
+    return complete_rows(read_raw(spark, data_dir, "salary"))
+
+
+def employee_dimension(spark, data_dir):
+    from wagelake.operators.cleaning import clean_employees
+    return clean_employees(read_raw(spark, data_dir, "employee"))
+
+
+def department_dimension(spark, data_dir):
+    from wagelake.operators.cleaning import clean_departments
+    return clean_departments(read_raw(spark, data_dir, "department"))
+
+
+def calendar_columns(spark, data_dir):
+    from wagelake.functions.columns import with_calendar
+    return with_calendar(read_raw(spark, data_dir, "salary"))
+
+
+def join_employee(spark, data_dir):
+    """Complete payments joined to clean employees; payments without one drop out."""
+    from wagelake.operators.cleaning import clean_employees, complete_payments, join_dimension
+    t = load_payroll(spark, data_dir)
+    return join_dimension(complete_payments(t.salary), clean_employees(t.employee),
+                          "employee_id", size_probe=t.employee)
+
+
+def join_department(spark, data_dir):
+    """Complete payments joined to named departments; payments without one drop out."""
+    from wagelake.operators.cleaning import clean_departments, complete_payments, join_dimension
+    t = load_payroll(spark, data_dir)
+    return join_dimension(complete_payments(t.salary), clean_departments(t.department),
+                          "department_id", size_probe=t.department)
+
+
+def attach_monthly_total(spark, data_dir):
+    return enrich.attach_monthly_total(_kept(spark, data_dir))
+
+
+def attach_yearly_total(spark, data_dir):
+    return enrich.attach_yearly_total(_kept(spark, data_dir))
+
+
+def attach_category(spark, data_dir):
+    return enrich.attach_category(_kept(spark, data_dir))
+
+
+def row_counts(spark, data_dir):
+    return quality.row_counts(load_payroll(spark, data_dir).as_dict())
+
+
 # --- gold reports -----------------------------------------------------------
 
 def department_salary(spark, data_dir):
