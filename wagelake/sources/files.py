@@ -44,15 +44,43 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modificationTime").alias("modified_at"))
 
 
-def _header_layouts(spark: SparkSession, path: str, sep: str) -> DataFrame:
-    """The header line of each CSV file below ``path``: (file, header)."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value"),
-        F.input_file_block_start().alias("block"),
-        F.monotonically_increasing_id().alias("pos"))
-    first = lines.where(F.col("block") == 0).groupBy("file").agg(
-        F.min_by("value", "pos").alias("header"))
-    return first
+def _arrow_uri(path: str) -> str:
+    """Spark lists local files as 'file:/x'; Arrow wants 'file:///x'."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    return path
+
+
+def _first_lines(batches):
+    """Read only the first line of each listed file (a few kilobytes each)."""
+    import pandas as pd
+    from pyarrow import fs
+
+    for pdf in batches:
+        headers = []
+        for path in pdf["path"]:
+            filesystem, inner = fs.FileSystem.from_uri(_arrow_uri(path))
+            head = b""
+            with filesystem.open_input_stream(inner) as stream:
+                while b"\n" not in head:
+                    chunk = stream.read(65536)
+                    if not chunk:
+                        break
+                    head += chunk
+            headers.append(head.split(b"\n", 1)[0].decode("utf-8").rstrip("\r"))
+        yield pd.DataFrame({"file": pdf["path"], "header": headers})
+
+
+def _header_layouts(spark: SparkSession, path: str) -> DataFrame:
+    """The header line of each file below ``path``: (file, header).
+
+    Files are listed without reading content, and each task reads just the
+    first line of its files, so the cost grows with the number of files,
+    not with their size.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(path).select("path"))
+    return files.mapInPandas(_first_lines, "file string, header string")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -72,7 +100,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     reader = reader.option("mode", "PERMISSIVE").option("dateFormat", date_format)
     if timestamp_format:
         reader = reader.option("timestampFormat", timestamp_format)
-    layouts = _header_layouts(spark, path, sep).groupBy("header").agg(
+    layouts = _header_layouts(spark, path).groupBy("header").agg(
         F.collect_list("file").alias("files"))
     # One row per distinct header layout: a handful, whatever the file count.
     frames = []
