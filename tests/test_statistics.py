@@ -132,3 +132,20 @@ def test_name_conflicts_and_title_variants_brute_force(spark, data_root):
     got = {r.normalized_title: (r.variant_count, list(r.variants), r.employee_count)
            for r in names.job_title_variants(t.employee).collect()}
     assert got == want
+
+
+def test_exact_median_small_and_repeated_groups(spark):
+    rng = np.random.default_rng(5)
+    rows = [("one", 7.0), ("two", 1.0), ("two", 4.0)]
+    # A hot group: one value repeated heavily plus spread values, even count.
+    hot = [30000.0] * 600 + rng.integers(1, 100000, 401).astype(float).tolist() + [-50.0]
+    rows += [("hot", v) for v in hot]
+    rows += [("odd", float(v)) for v in rng.integers(-10, 10, 99).tolist()]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.payment_count, r.median_amount)
+           for r in statistics.exact_median(df, "g", "v", buckets=8).collect()}
+    want = pd.DataFrame(rows, columns=["g", "v"]).groupby("g")["v"].agg(["count", "median"])
+    assert set(got) == set(want.index)
+    for g, r in want.iterrows():
+        assert got[g][0] == r["count"]
+        assert math.isclose(got[g][1], r["median"], rel_tol=1e-12)

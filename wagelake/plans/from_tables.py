@@ -360,6 +360,12 @@ def payment_feed_conform(spark, data_dir, out_root: str | None = None):
     return read_layer(spark, f"{root}/conformed")
 
 
+def feed_quarantine(spark, data_dir):
+    """Feed lines that do not conform, with the first failing field and the raw values."""
+    _, rejected = feed.conform_feed(read_raw(spark, data_dir, "payment_feed"))
+    return rejected
+
+
 def type_violations(spark, data_dir):
     return feed.type_violations(read_raw(spark, data_dir, "payment_feed"))
 

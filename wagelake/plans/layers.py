@@ -8,6 +8,8 @@ run. One ``run_date`` is resolved per run and stamped on every output.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -52,6 +54,22 @@ class LayerPaths:
         return f"{self.root}/gold/{table}"
 
 
+def run_concurrently(steps: list[Callable[[], object]], max_parallel: int = 4) -> list:
+    """Run independent steps (each one or more Spark actions) as concurrent jobs.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small writes fill the cores a large one leaves idle between stages.
+    Every step runs to completion; the first failure is then raised.
+    """
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        futures = [pool.submit(step) for step in steps]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
+    return [f.result() for f in futures]
+
+
 def run_bronze(spark: SparkSession, sources: dict[str, DataFrame], paths: LayerPaths,
                run_date: dt.date | None = None) -> DataFrame:
     """Land each source unchanged with audit columns; return rows per table.
@@ -60,12 +78,16 @@ def run_bronze(spark: SparkSession, sources: dict[str, DataFrame], paths: LayerP
     pass over each source.
     """
     day = resolve_run_date(run_date)
-    counts = []
-    for name in BRONZE_TABLES:
-        obs = Observation(f"bronze_{name}")
-        stamped = stamp_ingestion(sources[name], SOURCE_LABELS[name], day)
-        write_layer(stamped.observe(obs, F.count(F.lit(1)).alias("n")), paths.bronze(name))
-        counts.append((name, int(obs.get["n"])))
+
+    def land(name: str):
+        def step():
+            obs = Observation(f"bronze_{name}")
+            stamped = stamp_ingestion(sources[name], SOURCE_LABELS[name], day)
+            write_layer(stamped.observe(obs, F.count(F.lit(1)).alias("n")), paths.bronze(name))
+            return name, int(obs.get["n"])
+        return step
+
+    counts = run_concurrently([land(name) for name in BRONZE_TABLES])
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -76,13 +98,41 @@ def read_bronze(spark: SparkSession, paths: LayerPaths, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class SilverOutputs:
-    salary_silver: DataFrame
-    employee_silver: DataFrame
-    department_silver: DataFrame
-    salary_enriched: DataFrame
-    quarantine: DataFrame
-    null_profile: DataFrame
-    cleaning_counts: DataFrame
+    """The tables a silver run wrote, read back on demand."""
+
+    spark: SparkSession
+    paths: LayerPaths
+
+    def _read(self, name: str) -> DataFrame:
+        return read_layer(self.spark, self.paths.silver(name))
+
+    @property
+    def salary_silver(self) -> DataFrame:
+        return self._read("salary_silver")
+
+    @property
+    def employee_silver(self) -> DataFrame:
+        return self._read("employee_silver")
+
+    @property
+    def department_silver(self) -> DataFrame:
+        return self._read("department_silver")
+
+    @property
+    def salary_enriched(self) -> DataFrame:
+        return self._read("salary_enriched").select(*ENRICHED_COLUMNS)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return self._read("payment_quarantine")
+
+    @property
+    def null_profile(self) -> DataFrame:
+        return self._read("audit_null_profile")
+
+    @property
+    def cleaning_counts(self) -> DataFrame:
+        return self._read("audit_cleaning_counts")
 
 
 def run_silver(spark: SparkSession, paths: LayerPaths, run_date: dt.date | None = None,
@@ -93,8 +143,8 @@ def run_silver(spark: SparkSession, paths: LayerPaths, run_date: dt.date | None
     derives ``salary_silver`` from what was written, so the join and totals
     run once for every sink. Also writes the drop quarantine and the audit
     profiles (nulls per column of salary, rows before and after cleaning).
-    ``bronze`` gives the bronze tables as frames instead of reading them
-    from ``paths``.
+    Independent tables are written as concurrent jobs. ``bronze`` gives the
+    bronze tables as frames instead of reading them from ``paths``.
     """
     day = resolve_run_date(run_date)
     if bronze is None:
@@ -102,29 +152,24 @@ def run_silver(spark: SparkSession, paths: LayerPaths, run_date: dt.date | None
     salary, employee, department = (bronze["salary"], bronze["employee"],
                                     bronze["department"])
 
-    write_layer(null_counts(salary, "salary"), paths.silver("audit_null_profile"))
-    write_layer(cleaning_counts({"salary": salary, "employee": employee,
-                                 "department": department}),
-                paths.silver("audit_cleaning_counts"))
-
-    write_layer(salary_enriched(salary, employee, department), paths.silver("salary_enriched"),
-                partition_by=["year"])
-    enriched = read_layer(spark, paths.silver("salary_enriched"))
-    write_layer(salary_silver(enriched, day), paths.silver("salary_silver"))
-    write_layer(employee_silver(employee), paths.silver("employee_silver"))
-    write_layer(department_silver(department), paths.silver("department_silver"))
-    write_layer(payment_quarantine(salary, employee, department),
-                paths.silver("payment_quarantine"))
-    return SilverOutputs(
-        salary_silver=read_layer(spark, paths.silver("salary_silver")),
-        employee_silver=read_layer(spark, paths.silver("employee_silver")),
-        department_silver=read_layer(spark, paths.silver("department_silver")),
-        salary_enriched=read_layer(spark, paths.silver("salary_enriched")).select(
-            *ENRICHED_COLUMNS),
-        quarantine=read_layer(spark, paths.silver("payment_quarantine")),
-        null_profile=read_layer(spark, paths.silver("audit_null_profile")),
-        cleaning_counts=read_layer(spark, paths.silver("audit_cleaning_counts")),
-    )
+    def fact_and_silver():
+        write_layer(salary_enriched(salary, employee, department),
+                    paths.silver("salary_enriched"), partition_by=["year"])
+        enriched = read_layer(spark, paths.silver("salary_enriched"))
+        write_layer(salary_silver(enriched, day), paths.silver("salary_silver"))
+
+    run_concurrently([
+        fact_and_silver,
+        lambda: write_layer(payment_quarantine(salary, employee, department),
+                            paths.silver("payment_quarantine")),
+        lambda: write_layer(null_counts(salary, "salary"), paths.silver("audit_null_profile")),
+        lambda: write_layer(cleaning_counts({"salary": salary, "employee": employee,
+                                             "department": department}),
+                            paths.silver("audit_cleaning_counts")),
+        lambda: write_layer(employee_silver(employee), paths.silver("employee_silver")),
+        lambda: write_layer(department_silver(department), paths.silver("department_silver")),
+    ])
+    return SilverOutputs(spark, paths)
 
 
 def run_gold(spark: SparkSession, paths: LayerPaths) -> DataFrame:
