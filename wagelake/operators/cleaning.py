@@ -9,8 +9,10 @@ from wagelake.functions.columns import all_present
 
 # Largest dimension, in rows, that is broadcast to every task. Above it the
 # join falls back to a shuffle join, which adaptive execution can still turn
-# into a broadcast once the real size is known.
+# into a broadcast once the real size is known. A session can change the
+# bound with the setting named by BROADCAST_ROWS_CONF.
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_ROWS_CONF = "wagelake.broadcast.maxRows"
 
 
 def null_rows(df: DataFrame, column: str) -> DataFrame:
@@ -46,14 +48,26 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops reading past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def broadcast_bound(df: DataFrame) -> int:
+    """The session's broadcast bound in rows (``wagelake.broadcast.maxRows``)."""
+    value = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
+    return int(value) if value is not None else BROADCAST_MAX_ROWS
+
+
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (default: the session's bound).
+
+    Counts at most ``max_rows + 1`` rows, so a large table is not read to the end.
+    """
+    bound = broadcast_bound(df) if max_rows is None else max_rows
+    if bound <= 0:
+        return False
+    return df.limit(bound + 1).count() <= bound
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str | list[str], how: str = "inner",
                    size_probe: DataFrame | None = None,
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                   max_rows: int | None = None) -> DataFrame:
     """Join a dimension onto a fact, broadcasting it only when its size is checked small.
 
     ``size_probe`` is a cheaper frame whose row count bounds ``dim`` (such as the
