@@ -65,3 +65,25 @@ WITH p AS (SELECT DISTINCT employee_name, employee_id FROM employee WHERE employ
 SELECT employee_name, count(*) AS id_count, list_sort(list(employee_id)) AS employee_ids
 FROM p GROUP BY employee_name HAVING count(*) >= 2
 """
+
+DEPARTMENT_NAME_CONFLICTS_SQL = """
+WITH n AS (
+  SELECT department_id, department_name, lower(nfc_normalize(trim(department_name))) AS k
+  FROM department WHERE department_name IS NOT NULL
+)
+SELECT k AS normalized_name, list_sort(list(DISTINCT department_id)) AS department_ids,
+       list_sort(list(DISTINCT department_name)) AS names
+FROM n GROUP BY k HAVING count(DISTINCT department_id) >= 2
+"""
+
+JOB_TITLE_VARIANTS_SQL = """
+WITH t AS (
+  SELECT DISTINCT job_title, employee_id FROM employee WHERE job_title IS NOT NULL
+), n AS (
+  SELECT *, lower(nfc_normalize(regexp_replace(trim(job_title), '\\s+', ' ', 'g'))) AS k FROM t
+)
+SELECT k AS normalized_title, count(DISTINCT job_title) AS variant_count,
+       list_sort(list(DISTINCT job_title)) AS variants,
+       count(DISTINCT employee_id) AS employee_count
+FROM n GROUP BY k HAVING count(DISTINCT job_title) >= 2
+"""
