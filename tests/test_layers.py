@@ -68,3 +68,19 @@ def test_incremental_refresh_equals_rebuild_and_is_idempotent(spark, data_root,
     twice = apply_batch(spark, f"{scratch}/fact", later, t.employee, t.department,
                         f"{scratch}/stage2")
     assert _sorted(twice) == _sorted(full)
+
+
+def test_silver_stops_on_conflicting_copies(spark, data_root, scratch):
+    import pytest
+
+    from wagelake.plans.layers import ConflictingKeys
+    t = load_payroll(spark, f"{data_root}/sf0.001")
+    # A made-up second version of one payment with a different amount.
+    one = t.salary.where(F.col("salary_amount").isNotNull()).orderBy("salary_id").limit(1)
+    changed = one.withColumn("salary_amount", F.col("salary_amount") + F.lit(1))
+    bronze = dict(t.as_dict(), salary=t.salary.unionByName(changed))
+    paths = LayerPaths(scratch)
+    with pytest.raises(ConflictingKeys):
+        run_silver(spark, paths, RUN, bronze=bronze)
+    import os
+    assert not os.path.exists(paths.silver("salary_silver").replace("file:", ""))

@@ -67,6 +67,19 @@ def duplicate_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     ])
 
 
+def conflicting_copies(df: DataFrame, key: str) -> DataFrame:
+    """Key values whose rows are not all identical: repeats that are not plain copies.
+
+    Compares the smallest and largest whole row per key, an aggregate that
+    combines map-side, so a key repeated millions of times costs one row per
+    task. Null keys are ignored.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.min(row).alias("lo"), F.max(row).alias("hi"), F.count(F.lit(1)).alias("row_count"))
+    return per_key.where(F.col("lo") != F.col("hi")).select(key, "row_count")
+
+
 def overlong_values(tables: dict[str, tuple[DataFrame, str, list[str]]],
                     limit: int = TEXT_LIMIT) -> DataFrame:
     """Text values longer than ``limit`` characters (Unicode code points, untrimmed).
@@ -174,3 +187,14 @@ SELECT 'salary' AS table_name, count(*) AS row_count FROM salary
 UNION ALL SELECT 'employee', count(*) FROM employee
 UNION ALL SELECT 'department', count(*) FROM department
 """
+
+CONFLICTING_COPIES_SQL = """
+SELECT 'salary' AS table_name, salary_id AS key_value, count(*) AS row_count FROM salary
+WHERE salary_id IS NOT NULL GROUP BY salary_id HAVING count(DISTINCT salary) > 1
+UNION ALL
+SELECT 'employee', employee_id, count(*) FROM employee
+WHERE employee_id IS NOT NULL GROUP BY employee_id HAVING count(DISTINCT employee) > 1
+UNION ALL
+SELECT 'department', department_id, count(*) FROM department
+WHERE department_id IS NOT NULL GROUP BY department_id HAVING count(DISTINCT department) > 1
+"""

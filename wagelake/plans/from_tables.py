@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagelake.operators import audit, enrich, feed, names, quality, reports, statistics, timeline
 from wagelake.operators.cleaning import null_rows as _null_rows
@@ -329,6 +330,17 @@ def duplicate_keys(spark, data_dir):
                                    "employee": (t.employee, "employee_id")})
 
 
+def conflicting_copies(spark, data_dir):
+    """Ids of payments, employees or departments holding rows that differ."""
+    from functools import reduce
+    t = load_payroll(spark, data_dir)
+    keys = {"salary": "salary_id", "employee": "employee_id", "department": "department_id"}
+    parts = [quality.conflicting_copies(t.as_dict()[name], key).select(
+        F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("key_value"),
+        "row_count") for name, key in keys.items()]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def overlong_values(spark, data_dir):
     t = load_payroll(spark, data_dir)
     return quality.overlong_values({

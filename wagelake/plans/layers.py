@@ -23,7 +23,7 @@ from wagelake.operators.enrich import (
     salary_silver,
     stamp_ingestion,
 )
-from wagelake.operators.quality import cleaning_counts, null_counts
+from wagelake.operators.quality import cleaning_counts, conflicting_copies, null_counts
 from wagelake.operators.reports import salary_gold
 from wagelake.schemas import ENRICHED_COLUMNS, SOURCE_LABELS
 from wagelake.sources.files import read_layer, write_layer
@@ -135,8 +135,29 @@ class SilverOutputs:
         return self._read("audit_cleaning_counts")
 
 
+class ConflictingKeys(ValueError):
+    """Raised when a key that should identify one row holds different rows."""
+
+
+def check_copies(tables: dict[str, DataFrame]) -> None:
+    """Fail when a payment or employee id holds rows that are not identical copies.
+
+    Re-sent copies are expected and count once; differing rows under one id
+    would otherwise become two kept rows, so the run stops before writing.
+    """
+    keys = {"salary": "salary_id", "employee": "employee_id", "department": "department_id"}
+    found = []
+    for name, key in keys.items():
+        sample = conflicting_copies(tables[name], key).limit(5).collect()
+        if sample:
+            found.append(f"{name}.{key}: " + ", ".join(str(r[0]) for r in sample))
+    if found:
+        raise ConflictingKeys("keys holding different rows: " + "; ".join(found))
+
+
 def run_silver(spark: SparkSession, paths: LayerPaths, run_date: dt.date | None = None,
-               bronze: dict[str, DataFrame] | None = None) -> SilverOutputs:
+               bronze: dict[str, DataFrame] | None = None,
+               check_keys: bool = True) -> SilverOutputs:
     """Clean, join and enrich bronze into the silver tables.
 
     Writes the keyed ``salary_enriched`` fact once (partitioned by year) and
@@ -144,13 +165,17 @@ def run_silver(spark: SparkSession, paths: LayerPaths, run_date: dt.date | None
     run once for every sink. Also writes the drop quarantine and the audit
     profiles (nulls per column of salary, rows before and after cleaning).
     Independent tables are written as concurrent jobs. ``bronze`` gives the
-    bronze tables as frames instead of reading them from ``paths``.
+    bronze tables as frames instead of reading them from ``paths``. With
+    ``check_keys`` the run first verifies that repeated ids are identical
+    copies and raises :class:`ConflictingKeys` before writing anything if not.
     """
     day = resolve_run_date(run_date)
     if bronze is None:
         bronze = {name: read_bronze(spark, paths, name) for name in BRONZE_TABLES}
     salary, employee, department = (bronze["salary"], bronze["employee"],
                                     bronze["department"])
+    if check_keys:
+        check_copies(bronze)
 
     def fact_and_silver():
         write_layer(salary_enriched(salary, employee, department),
