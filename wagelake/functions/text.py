@@ -8,9 +8,12 @@ spellings rather than rows.
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,3 +42,8 @@ def normalized(col: Column | str, collapse_inner: bool = False) -> Column:
     """Column form of :func:`normalize_value`."""
     c = F.col(col) if isinstance(col, str) else col
     return _normalize_title(c) if collapse_inner else _normalize_name(c)
+
+
+# Ship this module's task-side functions (the UDFs) by value, so executors
+# need only pyspark, pandas and pyarrow, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

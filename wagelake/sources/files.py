@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -129,3 +132,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite",
     (df.write.mode(mode).option("header", "true")
      .option("timestampFormat", timestamp_format).option("dateFormat", "yyyy-MM-dd")
      .csv(path))
+
+
+# Ship this module's task-side functions (the first-line reader) by value, so executors
+# need only pyspark, pandas and pyarrow, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
