@@ -16,7 +16,7 @@ spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "fal
 from wagelake.operators.names import job_title_variants
 from wagelake.sources.files import read_csv, write_csv
 from wagelake.schemas import SALARY
-emp = spark.read.parquet({data!r} + "/employee.parquet")
+emp = spark.read.parquet({odd!r} + "/employee.parquet")
 print("variants", job_title_variants(emp).count())
 sal = spark.read.parquet({data!r} + "/salary.parquet")
 write_csv(sal, {out!r})
@@ -27,7 +27,8 @@ print("csv", read_csv(spark, {out!r}, schema=SALARY).count(), sal.count())
 def test_udfs_run_without_package_on_workers(data_root):
     repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     work = tempfile.mkdtemp(prefix="wagelake-ship-")
-    script = SCRIPT.format(repo=repo, data=f"{data_root}/sf0.001", out=f"{work}/csv")
+    script = SCRIPT.format(repo=repo, data=f"{data_root}/sf0.001", odd=f"{data_root}/odd",
+                           out=f"{work}/csv")
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     done = subprocess.run([sys.executable, "-c", script], cwd=work, env=env,
                           capture_output=True, text=True, timeout=600)
