@@ -66,10 +66,16 @@ def test_hot_keys_match_reference(spark, skewed, join_mode, name):
     assert_same(fn(spark, skewed), duck(skewed), sql)
 
 
-def test_shuffle_mode_plans_no_broadcast(spark, skewed, join_mode):
-    if join_mode != "shuffle":
-        pytest.skip("only the forced shuffle mode")
-    df = q.salary_enriched(spark, skewed)
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
+def test_forced_shuffle_plans_no_broadcast(spark, skewed):
+    spark.conf.set(BROADCAST_ROWS_CONF, "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = q.salary_enriched(spark, skewed)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_CONF)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
