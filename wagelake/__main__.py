@@ -37,7 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"wagelake-{args.command}").getOrCreate()
     if args.command == "report":
         job = getattr(from_tables, args.name or "", None)
-        if job is None or args.name.startswith("_"):
+        if (job is None or args.name.startswith("_")
+                or getattr(job, "__module__", None) != from_tables.__name__):
             parser.error(f"unknown report {args.name!r}")
         write_layer(job(spark, args.raw), f"{args.out.rstrip('/')}/{args.name}")
         return 0

@@ -10,13 +10,29 @@ unless given one.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelake.functions.columns import with_calendar
 from wagelake.operators import audit, enrich, feed, names, quality, reports, statistics, timeline
+from wagelake.operators.cleaning import (
+    clean_departments,
+    clean_employees,
+    complete_payments,
+    join_dimension,
+)
+from wagelake.operators.cleaning import drop_incomplete as complete_rows
 from wagelake.operators.cleaning import null_rows as _null_rows
-from wagelake.plans.layers import LayerPaths, run_bronze, run_full, run_gold, run_silver
+from wagelake.plans.layers import (
+    LayerPaths,
+    resolve_run_date,
+    run_bronze,
+    run_full,
+    run_gold,
+    run_silver,
+)
 from wagelake.sources.files import read_layer, write_layer
 from wagelake.sources.tables import load_payroll, read_raw
 from wagelake.workspace import run_folder
@@ -49,7 +65,6 @@ def total_salary_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def salary_silver(spark: SparkSession, data_dir: str, run_date: dt.date | None = None
                   ) -> DataFrame:
     """The published silver payment rows, computed without writing."""
-    from wagelake.plans.layers import resolve_run_date
     t = load_payroll(spark, data_dir)
     return enrich.salary_silver(enrich.salary_enriched(t.salary, t.employee, t.department),
                                 resolve_run_date(run_date))
@@ -73,35 +88,29 @@ def parquet_overwrite(spark, data_dir):
 
 def audit_columns(spark, data_dir, run_date: dt.date | None = None):
     """Payments with the bronze audit columns."""
-    from wagelake.plans.layers import resolve_run_date
     return enrich.stamp_ingestion(read_raw(spark, data_dir, "salary"), "salary.csv",
                                   resolve_run_date(run_date))
 
 
 def drop_incomplete(spark, data_dir):
     """Payments with no null in any column; repeats kept."""
-    from wagelake.operators.cleaning import drop_incomplete as complete_rows
     return complete_rows(read_raw(spark, data_dir, "salary"))
 
 
 def employee_dimension(spark, data_dir):
-    from wagelake.operators.cleaning import clean_employees
     return clean_employees(read_raw(spark, data_dir, "employee"))
 
 
 def department_dimension(spark, data_dir):
-    from wagelake.operators.cleaning import clean_departments
     return clean_departments(read_raw(spark, data_dir, "department"))
 
 
 def calendar_columns(spark, data_dir):
-    from wagelake.functions.columns import with_calendar
     return with_calendar(read_raw(spark, data_dir, "salary"))
 
 
 def join_employee(spark, data_dir):
     """Complete payments joined to clean employees; payments without one drop out."""
-    from wagelake.operators.cleaning import clean_employees, complete_payments, join_dimension
     t = load_payroll(spark, data_dir)
     return join_dimension(complete_payments(t.salary), clean_employees(t.employee),
                           "employee_id", size_probe=t.employee)
@@ -109,7 +118,6 @@ def join_employee(spark, data_dir):
 
 def join_department(spark, data_dir):
     """Complete payments joined to named departments; payments without one drop out."""
-    from wagelake.operators.cleaning import clean_departments, complete_payments, join_dimension
     t = load_payroll(spark, data_dir)
     return join_dimension(complete_payments(t.salary), clean_departments(t.department),
                           "department_id", size_probe=t.department)
@@ -332,7 +340,6 @@ def duplicate_keys(spark, data_dir):
 
 def conflicting_copies(spark, data_dir):
     """Ids of payments, employees or departments holding rows that differ."""
-    from functools import reduce
     t = load_payroll(spark, data_dir)
     keys = {"salary": "salary_id", "employee": "employee_id", "department": "department_id"}
     parts = [quality.conflicting_copies(t.as_dict()[name], key).select(
