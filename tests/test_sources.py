@@ -66,3 +66,13 @@ def test_catalog_round_trip(spark, data_root, scratch):
     catalog.load_table(silver, "test_silver_db.salary_silver")
     back = catalog.read_table(spark, "test_silver_db.salary_silver")
     assert _sorted(back) == _sorted(silver)
+
+
+def test_header_scan_fallback_agrees(spark, data_root, scratch):
+    from wagelake.sources.files import _header_layouts, _header_layouts_by_scan
+    salary = load_payroll(spark, f"{data_root}/sf0.001").salary
+    write_csv(salary.select(*COLS).repartition(2), f"{scratch}/h")
+    write_csv(salary.select(*reversed(COLS)).repartition(2), f"{scratch}/h", mode="append")
+    a = _sorted(_header_layouts(spark, f"{scratch}/h"))
+    b = _sorted(_header_layouts_by_scan(spark, f"{scratch}/h"))
+    assert a == b and len(a) == 4

@@ -86,6 +86,20 @@ def _header_layouts(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInPandas(_first_lines, "file string, header string")
 
 
+def _header_layouts_by_scan(spark: SparkSession, path: str) -> DataFrame:
+    """The same as :func:`_header_layouts` through Spark's text source.
+
+    For file systems Arrow cannot open; it reads every line once, keeping
+    the first line of each file.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("value"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"))
+    return lines.where(F.col("block") == 0).groupBy("file").agg(
+        F.min_by("value", "pos").alias("header"))
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              sep: str = ",", date_format: str = "yyyy-MM-dd",
              timestamp_format: str | None = None) -> DataFrame:
@@ -103,12 +117,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     reader = reader.option("mode", "PERMISSIVE").option("dateFormat", date_format)
     if timestamp_format:
         reader = reader.option("timestampFormat", timestamp_format)
-    layouts = _header_layouts(spark, path).groupBy("header").agg(
-        F.collect_list("file").alias("files"))
-    # One row per distinct header layout: a handful, whatever the file count.
+    def layouts(headers: DataFrame) -> list:
+        # One row per distinct header layout: a handful, whatever the file count.
+        return headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+
+    try:
+        found = layouts(_header_layouts(spark, path))
+    except Exception:  # a file system Arrow cannot open: read headers through Spark
+        found = layouts(_header_layouts_by_scan(spark, path))
     frames = []
     by_name = {f.name.lower(): f for f in schema.fields}
-    for row in layouts.collect():
+    for row in found:
         names = [n.strip().strip('"') for n in row["header"].split(sep)]
         fields = [T.StructField(n, by_name[n.lower()].dataType if n.lower() in by_name
                                 else T.StringType()) for n in names]
