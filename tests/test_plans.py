@@ -30,3 +30,15 @@ def test_reports_combine_before_shuffle(spark, data_root):
     top = reports.top_earners_by_department(kept)
     top.collect()
     assert "WindowGroupLimit" in _plan(top)
+
+
+def test_broadcast_probe_tracks_table_files(spark, data_root, scratch):
+    from wagelake.operators.cleaning import fits_broadcast
+    t = load_payroll(spark, f"{data_root}/sf0.001")
+    t.employee.write.parquet(f"{scratch}/emp")
+    small = spark.read.parquet(f"{scratch}/emp")
+    assert fits_broadcast(small, 1000)
+    assert fits_broadcast(spark.read.parquet(f"{scratch}/emp"), 1000)
+    # Rewriting the table with more rows than the bound must be seen.
+    t.salary.write.mode("overwrite").parquet(f"{scratch}/emp")
+    assert not fits_broadcast(spark.read.parquet(f"{scratch}/emp"), 1000)

@@ -54,15 +54,37 @@ def broadcast_bound(df: DataFrame) -> int:
     return int(value) if value is not None else BROADCAST_MAX_ROWS
 
 
+# Probe results by (plan, exact input files, bound). Spark writes new file
+# names whenever a table is rewritten, so a changed table never matches.
+_PROBED: dict[tuple, bool] = {}
+_PROBED_LIMIT = 256
+
+
+def _probe_key(df: DataFrame, bound: int) -> tuple | None:
+    files = tuple(sorted(df.inputFiles()))
+    if not files:
+        return None
+    return (df.semanticHash(), files, bound)
+
+
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (default: the session's bound).
 
-    Counts at most ``max_rows + 1`` rows, so a large table is not read to the end.
+    Counts at most ``max_rows + 1`` rows, so a large table is not read to the
+    end, and remembers the answer for the same plan over the same files.
     """
     bound = broadcast_bound(df) if max_rows is None else max_rows
     if bound <= 0:
         return False
-    return df.limit(bound + 1).count() <= bound
+    key = _probe_key(df, bound)
+    if key is not None and key in _PROBED:
+        return _PROBED[key]
+    small = df.limit(bound + 1).count() <= bound
+    if key is not None:
+        if len(_PROBED) >= _PROBED_LIMIT:
+            _PROBED.clear()
+        _PROBED[key] = small
+    return small
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str | list[str], how: str = "inner",
