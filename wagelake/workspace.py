@@ -1,35 +1,23 @@
 """Where jobs put the tables they write when the caller names no folder.
 
-On a cluster every output and every lineage cut lives in the shared folder
-that ``spark.checkpoint.dir`` names. A local session without that setting
-gets a fresh folder of its own, which is what tests and single-machine
-runs use.
+Every such table goes below the folder that ``spark.checkpoint.dir`` names or,
+where that setting is missing, below the session's warehouse folder. Both are
+shared by all executors of a cluster, so a lost executor loses no output.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder, setting one only in local mode."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    """The session's shared work folder."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-    elif sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="wagelake-"))
-    else:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return sc.getCheckpointDir().rstrip("/")
+        return configured.rstrip("/")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/wagelake-work"
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
