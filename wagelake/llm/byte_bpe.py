@@ -22,11 +22,13 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wagelake.llm.code_points import LETTER, NUMBER, OTHER, SPACE, classes, code_points
+from wagelake.llm.code_points import LETTER, NUMBER, SPACE, classes, code_points
+from wagelake.llm.slices import slices
 
-# Characters as the automaton reads them: the four classes, then a blank and any
+# Characters as the automaton reads them: the classes of code_points, then a blank and any
 # other white space before a visible character, and an apostrophe that begins a
 # contraction with one or two letters.
 BLANK_LAST, SPACE_LAST, SHORT, LONG = range(4, 8)
@@ -36,12 +38,16 @@ SYMBOLS = 8
 IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_SPACE, AFTER_BLANK, TWO_LEFT, ONE_LEFT, DONE = range(8)
 STATES = 8
 
+NO_RANK = np.iinfo(np.int64).max
+
 #: Pieces longer than this many bytes are merged with a heap, one by one.
 LONG_PIECE = 64
 #: Merged pieces that a task keeps; beyond it starts anew.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 250_000
 #: Characters encoded at once.
 BATCH_CHARS = 1 << 20
+#: Tokens decoded at once.
+BATCH_TOKENS = 1 << 19
 
 
 def _step(state: int, symbol: int) -> tuple[int, bool]:
@@ -151,10 +157,10 @@ class Merger:
         self.merged = np.array([pairs[k] for k in self.keys.tolist()], np.int64)
 
     def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Rank of each merged pair, or the largest number where they don't merge."""
+        """Rank of each merged pair, or NO_RANK."""
         key = left << 32 | right
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        return np.where(self.keys[at] == key, self.merged[at], np.iinfo(np.int64).max)
+        return np.where((self.keys[at] == key) & (right >= 0), self.merged[at], NO_RANK)
 
     def _merge_long(self, piece: bytes) -> bytes:
         """Lowest rank first, leftmost first, with a heap over linked tokens."""
@@ -188,35 +194,45 @@ class Merger:
         ids[np.arange(width + 1) < lengths[:, None]] = self.bytes_ids[
             np.frombuffer(b"".join(pieces), np.uint8)]
         rows = np.flatnonzero(lengths > 1)
-        while len(rows):
-            now = ids[rows, :int(lengths[rows].max()) + 1]
-            left, right = now[:, :-1], now[:, 1:]
-            pairs = right >= 0
-            ranks = np.full(left.shape, np.iinfo(np.int64).max)
-            ranks[pairs] = self._ranks_of(left[pairs], right[pairs])
+        now = ids[rows]
+        ranks = self._ranks_of(now[:, :-1], now[:, 1:])
+        while True:
             at = ranks.argmin(1)
             best = ranks[np.arange(len(rows)), at]
-            go = best < np.iinfo(np.int64).max
-            rows, now, at, best = rows[go], now[go], at[go], best[go]
+            go = best < NO_RANK
+            ids[rows[~go], :now.shape[1]] = now[~go]
+            rows, now, ranks, at, best = rows[go], now[go], ranks[go], at[go], best[go]
             if not len(rows):
                 break
-            column = np.arange(now.shape[1] - 1)
-            moved = np.where(column[None, :] > at[:, None], now[:, 1:], now[:, :-1])
-            moved[np.arange(len(rows)), at] = best
-            ids[rows, :now.shape[1] - 1] = moved
-            ids[rows, now.shape[1] - 1] = -1
-            lengths[rows] -= 1
-            rows = rows[lengths[rows] > 1]
+            # The merged token takes the place of two, and what follows moves up.
+            each, column = np.arange(len(rows)), np.arange(now.shape[1] - 1)
+            after = column[None, :] > at[:, None]
+            now = np.where(after, now[:, 1:], now[:, :-1])
+            now[each, at] = best
+            ids[rows, now.shape[1]:] = -1
+            ranks = np.where(after[:, :-1], ranks[:, 1:], ranks[:, :-1])
+            if not ranks.shape[1]:
+                ids[rows, :now.shape[1]] = now
+                break
+            # Only the pairs with the new token have changed.
+            for k in (at - 1, at):
+                ok = (k >= 0) & (k < ranks.shape[1])
+                i, k = each[ok], k[ok]
+                ranks[i, k] = self._ranks_of(now[i, k], now[i, k + 1])
+        lengths = (ids >= 0).sum(1)
         data = ids[ids >= 0].astype(np.int32).tobytes()
         ends = (4 * np.cumsum(lengths)).tolist()
         return [data[a:b] for a, b in zip([0, *ends], ends)]
 
-    def encode(self, pieces: list[str]) -> dict[str, bytes]:
-        """The ids of each distinct piece."""
+    def encode(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece, as 32-bit integers in a row."""
         if len(self.kept) > KEPT_PIECES:
             self.kept = {}
         kept, short = self.kept, {}
-        for piece in set(pieces) - kept.keys():
+        found = list(map(kept.get, pieces))
+        if None not in found:
+            return found
+        for piece in {p for p, ids in zip(pieces, found) if ids is None}:
             data = piece.encode("utf-8", "replace")
             whole = self.ranks.get(data)
             if whole is not None:
@@ -224,10 +240,10 @@ class Merger:
             elif len(data) > LONG_PIECE:
                 kept[piece] = self._merge_long(data)
             else:
-                short.setdefault(len(data) // 16, {})[piece] = data
+                short.setdefault(len(data) // 4, {})[piece] = data
         for group in short.values():  # of like length, so that little is padding
             kept.update(zip(group, self._merge_all(list(group.values()))))
-        return kept
+        return [kept[p] if ids is None else ids for p, ids in zip(pieces, found)]
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -236,75 +252,66 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
             for token, rank in (line.split() for line in data.splitlines() if line.strip())}
 
 
-def _list_of(values: np.ndarray, counts: list[int]) -> pa.ListArray:
-    ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(np.int32, copy=False)))
-
-
 def encode_texts(texts: list[str], merger: Merger, lengths: np.ndarray
                  ) -> tuple[pa.ListArray, pa.ListArray]:
-    """Ids and end offsets in bytes of the tokens of each text."""
-    counts, parts = [], []
-    for text_group in _grouped(texts):
-        filled = [t for t in text_group if t]
-        joined = "".join(filled)
-        pieces: list[str] = []
-        per_text = [0] * len(text_group)
-        if joined:
-            at = np.cumsum([0, *map(len, filled)])
-            starts = piece_starts(code_points(joined), at[:-1])
-            cuts = [*starts.tolist(), len(joined)]
-            pieces = [joined[a:b] for a, b in zip(cuts, cuts[1:])]
-            bounds = np.searchsorted(starts, at)
-            full = iter(zip(bounds.tolist(), bounds[1:].tolist()))
-            known = merger.encode(pieces)
-            for k, text in enumerate(text_group):
-                if text:
-                    a, b = next(full)
-                    ids = b"".join([known[p] for p in pieces[a:b]])
-                    per_text[k] = len(ids) // 4
-                    parts.append(ids)
-        counts += per_text
-    ids = np.frombuffer(b"".join(parts), np.int32)
-    ends = np.cumsum(lengths[ids], dtype=np.int64)
-    first = np.cumsum([0, *counts])[:-1]
-    base = np.repeat(np.where(first > 0, ends[np.maximum(first - 1, 0)], 0) if len(ends)
-                     else first, counts)
-    return _list_of(ids, counts), _list_of(ends - base, counts)
-
-
-def _grouped(texts: list[str]):
-    """Split ``texts`` into runs of about BATCH_CHARS characters."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > BATCH_CHARS:
-            yield texts[start:i]
-            start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield texts[start:]
-
-
-def _with_columns(df: DataFrame, *fields: T.StructField) -> T.StructType:
-    names = {f.name for f in fields}
-    return T.StructType([f for f in df.schema.fields if f.name not in names] + list(fields))
+    """Ids and end offsets in bytes of the tokens of each text.
+
+    ``lengths`` holds the number of bytes of each token.
+    """
+    joined = "".join(texts)
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    bounds, data = np.zeros(len(texts) + 1, np.int64), b""
+    if joined:
+        at = np.concatenate([[0], np.cumsum(sizes)])
+        starts = piece_starts(code_points(joined), at[:-1][sizes > 0])
+        cuts = [*starts.tolist(), len(joined)]
+        found = merger.encode([joined[a:b] for a, b in zip(cuts, cuts[1:])])
+        data = b"".join(found)
+        tokens = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64))]) // 4
+        bounds = tokens[np.searchsorted(starts, at)]
+    ids = np.frombuffer(data, np.int32)
+    ends = np.concatenate([[0], np.cumsum(lengths[ids])])
+    ends = ends[1:] - np.repeat(ends[bounds[:-1]], np.diff(bounds))
+    offsets = pa.array(bounds.astype(np.int32))
+    return (pa.ListArray.from_arrays(offsets, pa.array(ids)),
+            pa.ListArray.from_arrays(offsets, pa.array(ends.astype(np.int32))))
+
+
+class Decoder:
+    """Turns lists of ids back into bytes."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
+
+    def decode(self, ids: pa.ListArray) -> list[bytes]:
+        tokens, offsets = self.tokens, ids.offsets.to_numpy()
+        values = ids.values.to_numpy()[offsets[0]:offsets[-1]].tolist()
+        pieces = list(map(tokens.__getitem__, values))
+        ends = (offsets - offsets[0]).tolist()
+        return [b"".join(pieces[a:b]) for a, b in zip(ends, ends[1:])]
 
 
 def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text",
-           ids_col: str = "ids", ends_col: str = "ends") -> DataFrame:
-    """``docs`` with the token ids of each text and where each token ends in its UTF-8 bytes.
-
-    A null text encodes as an empty one, to an empty list. All columns and rows
-    stay, except that columns named like the new ones are replaced. The
-    vocabulary is read once, on the driver, and sent to the tasks; its size does
-    not depend on the corpus. Memory in a task depends on the longest text and
-    the bounded store of merged pieces.
+           ids_col: str = "ids", ends_col: str = "ends", keep: list[str] | None = None
+           ) -> DataFrame:
+    """The token ids of each text and where each token ends in its UTF-8 bytes.
+
+    All rows stay, with the columns ``keep`` (default: all); columns named like
+    the new ones are replaced. A null text encodes as an empty one, to an empty
+    list. The vocabulary is read once, on the driver, and sent to the tasks; its
+    size does not depend on the corpus. A task's memory depends on the longest
+    text and the bounded store of merged pieces.
     """
     spark = docs.sparkSession
     with open(vocabulary_path, "rb") as file:
         vocabulary = spark.sparkContext.broadcast(file.read())
+    keep = [c for c in (docs.columns if keep is None else keep) if c not in (ids_col, ends_col)]
+    rows = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(text_col).alias("__text"))
     ids = T.ArrayType(T.IntegerType(), False)
-    schema = _with_columns(docs, T.StructField(ids_col, ids), T.StructField(ends_col, ids))
+    schema = T.StructType([*rows.schema.fields[:-1], T.StructField(ids_col, ids),
+                           T.StructField(ends_col, ids)])
 
     def run(batches):
         ranks = read_ranks(vocabulary.value)
@@ -312,13 +319,13 @@ def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text",
         for token, rank in ranks.items():
             lengths[rank] = len(token)
         for batch in batches:
-            texts = [t or "" for t in batch.column(text_col).to_pylist()]
-            new = dict(zip((ids_col, ends_col), encode_texts(texts, merger, lengths)))
-            yield pa.RecordBatch.from_arrays(
-                [new[f.name] if f.name in new else batch.column(f.name) for f in schema.fields],
-                names=schema.names)
+            for part in slices(batch, "__text", BATCH_CHARS):
+                texts = [t or "" for t in part.column("__text").to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:-1], *encode_texts(texts, merger, lengths)],
+                    names=schema.names)
 
-    return docs.mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, vocabulary_path: str, ids_col: str = "ids",
@@ -327,20 +334,16 @@ def decode(encoded: DataFrame, vocabulary_path: str, ids_col: str = "ids",
     spark = encoded.sparkSession
     with open(vocabulary_path, "rb") as file:
         vocabulary = spark.sparkContext.broadcast(file.read())
-    schema = _with_columns(encoded, T.StructField(bytes_col, T.BinaryType()))
+    keep = [c for c in encoded.columns if c != bytes_col]
+    rows = encoded.select(*[F.col(f"`{c}`") for c in keep])
+    schema = T.StructType([*rows.schema.fields, T.StructField(bytes_col, T.BinaryType())])
 
     def run(batches):
-        ranks = read_ranks(vocabulary.value)
-        tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token
+        decoder = Decoder(read_ranks(vocabulary.value))
         for batch in batches:
-            column = batch.column(ids_col)
-            offsets, values = column.offsets.to_numpy(), column.values.to_numpy()
-            decoded = [b"".join([tokens[i] for i in values[a:b].tolist()])
-                       for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(decoded, pa.binary()) if f.name == bytes_col else batch.column(f.name)
-                 for f in schema.fields], names=schema.names)
-
-    return encoded.mapInArrow(run, schema)
+            for part in slices(batch, ids_col, BATCH_TOKENS):
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(decoder.decode(part.column(ids_col)), pa.binary())],
+                    names=schema.names)
+
+    return rows.mapInArrow(run, schema)

@@ -7,6 +7,7 @@ Every function takes a session and a folder of Parquet tables: ``documents``,
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from wagelake.llm import (
     source_mixing,
     warc,
 )
+from wagelake.llm.slices import slices
 from wagelake.sources.tables import read_raw
 from wagelake.workspace import run_folder
 
@@ -59,23 +61,27 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of each document."""
-    docs = read_raw(spark, folder, "documents").select("doc_id", "text")
-    encoded = byte_bpe.encode(docs, vocabulary_path()).select("doc_id", "ids")
+    encoded = byte_bpe.encode(read_raw(spark, folder, "documents"), vocabulary_path(),
+                              keep=["doc_id"])
+    with open(vocabulary_path(), "rb") as file:
+        vocabulary = spark.sparkContext.broadcast(file.read())
 
-    def packed(batches):
+    def digests(batches):
+        decoder = byte_bpe.Decoder(byte_bpe.read_ranks(vocabulary.value))
         for batch in batches:
-            ids = batch.column("ids")
-            data, ends = ids.values.to_numpy().astype("<u4").tobytes(), ids.offsets.to_numpy() * 4
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(ends) // 4, pa.int64()),
-                 pa.array([data[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())],
-                          pa.binary()), batch.column("decoded")],
-                names=["doc_id", "n_tokens", "ids", "decoded"])
-
-    return byte_bpe.decode(encoded, vocabulary_path()).mapInArrow(
-        packed, "doc_id long, n_tokens long, ids binary, decoded binary").select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+            for part in slices(batch, "ids", byte_bpe.BATCH_TOKENS):
+                ids = part.column("ids")
+                data = ids.values.to_numpy().astype("<u4", copy=False)
+                ends = ids.offsets.to_numpy().tolist()
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(np.diff(ends), pa.int64()),
+                     pa.array([sha256(data[a:b]).hexdigest() for a, b in zip(ends, ends[1:])],
+                              pa.string()),
+                     pa.array([sha256(d).hexdigest() for d in decoder.decode(ids)], pa.string())],
+                    names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(
+        digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
