@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,18 +89,17 @@ def _clusters(vectors: np.ndarray) -> np.ndarray:
     return centroids
 
 
-def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
-        order: Column | None = None) -> LanguageModel:
+def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn from all rows that have a text and a language.
 
     How rare each feature is comes from all of these rows. Each language is
-    clustered in a task of its own from FIT_PER_LANGUAGE of its texts, the first
-    by ``order`` (by default a hash of the text). Texts without a letter teach
+    clustered in a task of its own from FIT_PER_LANGUAGE of its texts, drawn by a
+    hash of the text. Texts without a letter teach
     nothing. Without any row the model knows no language.
     """
     rows = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
-        (F.xxhash64(text_col) if order is None else order).alias("place"))
+        F.xxhash64(text_col).alias("place"))
 
     def present(batches):
         total, n = np.zeros(FEATURES, np.int64), 0
@@ -134,8 +133,13 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
             allowed, pa.float64()), "centroid": pa.array(
             centroids.astype(np.float32).tolist(), pa.list_(pa.float32()))})
 
+    # A hash leaves about twice as many texts per language as are needed; their order decides.
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().toLocalIterator()}
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items()
+                           for x in (lang, min(1.0, (2 * FIT_PER_LANGUAGE + 100) / n))])
+    drawn = rows.where(F.pmod("place", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     first = Window.partitionBy("lang").orderBy("place", "text")
-    sample = rows.withColumn("__n", F.row_number().over(first)).where(
+    sample = drawn.withColumn("__n", F.row_number().over(first)).where(
         F.col("__n") <= FIT_PER_LANGUAGE).select("lang", "text")
     model = sample.groupBy("lang").applyInArrow(
         cluster, "lang string, allowed double, centroid array<float>").toPandas().sort_values(
