@@ -33,25 +33,29 @@ def fingerprints(docs: DataFrame, keys: list[str], text_col: str = "text") -> Da
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     paragraphs = F.split(text, "\n", -1)
-    sentences = F.split(text, r"(?<=[.!?])\s+|\n", -1)
-    units = docs.select(*keys, F.size(paragraphs).alias("__n"), F.posexplode(
-        F.concat(paragraphs, sentences)).alias("__i", "__unit"))
-    whole = F.col("__i") < F.col("__n")
+    sentences = F.split(text, r"[.!?\n]+", -1)
+    units = docs.select(*keys, F.posexplode(F.array(paragraphs, sentences)).alias(
+        "__kind", "__units")).select(*keys, "__kind", F.explode("__units").alias("__unit"))
+    # Paragraphs fill the hashes and sentences the signs; what is 0 adds nothing below.
+    whole = F.col("__kind") == 0
     units = units.select(
-        *keys, whole.alias("__whole"),
+        *keys, F.when(whole, 0).otherwise(1).alias("__one"),
         *[F.when(whole, F.xxhash64(F.lit(k), "__unit")).otherwise(0).alias(f"__h{k}")
           for k in range(HASHES)],
-        F.xxhash64(F.lit(HASHES), "__unit").alias("__s"))
-    lanes = [F.sum(F.when(F.col("__whole"), 0).otherwise(1))]
+        F.when(whole, 0).otherwise(F.xxhash64(F.lit(HASHES), "__unit")).alias("__s"))
+    sums = [F.sum("__one").alias("__n")]
     for k in range(HASHES):
-        lanes.append(F.sum(F.col(f"__h{k}").bitwiseAND(MODULUS - 1)))
-        lanes.append(F.sum(F.shiftrightunsigned(f"__h{k}", 32)))
-    for k in range(SIGNS):
-        sign = F.shiftrightunsigned("__s", k).bitwiseAND(1) * 2 - 1
-        lanes.append(F.sum(F.when(F.col("__whole"), 0).otherwise(sign)))
-    sums = units.groupBy(*keys).agg(*[x.alias(f"__l{i}") for i, x in enumerate(lanes)])
-    return sums.select(*keys, F.array(*[F.pmod(f"__l{i}", F.lit(MODULUS))
-                                        for i in range(len(lanes))]).alias("lanes"))
+        sums.append(F.sum(F.col(f"__h{k}").bitwiseAND(MODULUS - 1)).alias(f"__l{2 * k}"))
+        sums.append(F.sum(F.shiftrightunsigned(f"__h{k}", 32)).alias(f"__l{2 * k + 1}"))
+    # Each of these counts the ones of two bits, in the halves of a 64-bit sum.
+    for k in range(SIGNS // 2):
+        sums.append(F.sum(F.shiftrightunsigned("__s", k).bitwiseAND(MODULUS + 1)).alias(f"__b{k}"))
+    found = units.groupBy(*keys).agg(*sums)
+    ones = [F.col(f"__b{k}").bitwiseAND(MODULUS - 1) for k in range(SIGNS // 2)]
+    ones += [F.shiftrightunsigned(f"__b{k}", 32) for k in range(SIGNS // 2)]
+    lanes = [F.col("__n"), *[F.col(f"__l{k}") for k in range(2 * HASHES)],
+             *[2 * n - F.col("__n") for n in ones]]
+    return found.select(*keys, F.array(*[F.pmod(x, F.lit(MODULUS)) for x in lanes]).alias("lanes"))
 
 
 def combined(a: Column, b: Column, sign: int = 1) -> Column:
