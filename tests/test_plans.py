@@ -32,13 +32,19 @@ def test_reports_combine_before_shuffle(spark, data_root):
     assert "WindowGroupLimit" in _plan(top)
 
 
-def test_broadcast_probe_tracks_table_files(spark, data_root, scratch):
-    from wagelake.operators.cleaning import fits_broadcast
+def test_planning_starts_no_job_and_follows_table_size(spark, data_root, scratch):
     t = load_payroll(spark, f"{data_root}/sf0.001")
-    t.employee.write.parquet(f"{scratch}/emp")
-    small = spark.read.parquet(f"{scratch}/emp")
-    assert fits_broadcast(small, 1000)
-    assert fits_broadcast(spark.read.parquet(f"{scratch}/emp"), 1000)
-    # Rewriting the table with more rows than the bound must be seen.
-    t.salary.write.mode("overwrite").parquet(f"{scratch}/emp")
-    assert not fits_broadcast(spark.read.parquet(f"{scratch}/emp"), 1000)
+    tracker, group = spark.sparkContext.statusTracker(), "planning only"
+    t.department.write.parquet(f"{scratch}/dep")
+    department = spark.read.parquet(f"{scratch}/dep")
+    spark.sparkContext.setJobGroup(group, group)
+    small = enrich.paid_with_department(t.salary, department)
+    assert "BroadcastHashJoin" in _plan(small)
+    assert not tracker.getJobIdsForGroup(group)
+    spark.sparkContext.setJobGroup("other", "other")
+    # The table grows under the same name: its size is looked up anew.
+    grown = spark.range(400_000).selectExpr("id as department_id",
+                                            "sha2(string(id), 512) as department_name")
+    grown.write.mode("overwrite").parquet(f"{scratch}/dep")
+    large = enrich.paid_with_department(t.salary, spark.read.parquet(f"{scratch}/dep"))
+    assert "BuildRight" not in _plan(large)

@@ -12,7 +12,6 @@ from frames import assert_same, duck
 from pyspark.sql import functions as F
 
 from wagelake.operators import enrich, reports, statistics, timeline
-from wagelake.operators.cleaning import BROADCAST_ROWS_CONF
 from wagelake.plans import from_tables as q
 
 CASES = {
@@ -51,11 +50,9 @@ def skewed(spark, data_root, tmp_path_factory):
 @pytest.fixture(params=["broadcast", "shuffle"])
 def join_mode(spark, request):
     if request.param == "shuffle":
-        spark.conf.set(BROADCAST_ROWS_CONF, "0")
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     yield request.param
-    spark.conf.unset(BROADCAST_ROWS_CONF)
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
 
@@ -67,7 +64,6 @@ def test_hot_keys_match_reference(spark, skewed, join_mode, name):
 
 
 def test_forced_shuffle_plans_no_broadcast(spark, skewed):
-    spark.conf.set(BROADCAST_ROWS_CONF, "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
@@ -75,7 +71,6 @@ def test_forced_shuffle_plans_no_broadcast(spark, skewed):
         df.collect()
         plan = df._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.unset(BROADCAST_ROWS_CONF)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from wagelake.operators.enrich import salary_enriched, salary_silver
-from wagelake.schemas import SALARY
+from wagelake.functions.parsing import parse_amount, parse_id
+from wagelake.plans.layers import LayerPaths, read_landed, run_full
+from wagelake.schemas import DEPARTMENT, EMPLOYEE, SALARY
 from wagelake.sources import catalog
 from wagelake.sources.files import file_manifest, read_csv, write_csv
 from wagelake.sources.tables import load_payroll
@@ -68,11 +72,41 @@ def test_catalog_round_trip(spark, data_root, scratch):
     assert _sorted(back) == _sorted(silver)
 
 
-def test_header_scan_fallback_agrees(spark, data_root, scratch):
-    from wagelake.sources.files import _header_layouts, _header_layouts_by_scan
-    salary = load_payroll(spark, f"{data_root}/sf0.001").salary
-    write_csv(salary.select(*COLS).repartition(2), f"{scratch}/h")
-    write_csv(salary.select(*reversed(COLS)).repartition(2), f"{scratch}/h", mode="append")
-    a = _sorted(_header_layouts(spark, f"{scratch}/h"))
-    b = _sorted(_header_layouts_by_scan(spark, f"{scratch}/h"))
-    assert a == b and len(a) == 4
+def test_csv_values_are_neither_lost_nor_changed(spark, scratch):
+    folder = f"{scratch}/landed files"
+    os.makedirs(folder)
+    # Made-up landed file: byte-order mark, padded and broken text, values that don't fit.
+    with open(f"{folder}/a.csv", "w", encoding="utf-8-sig", newline="") as fh:
+        fh.write("employee_id,employee_name,job_title,work_location\r\n"
+                 '7,"  Ann ","say ""hi"",\nbye",\r\n')
+    row = read_csv(spark, folder, schema=EMPLOYEE).first()
+    assert tuple(row) == (7, "  Ann ", 'say "hi",\nbye', None)
+    write_csv(read_csv(spark, folder, schema=EMPLOYEE), f"{scratch}/copy")
+    back = spark.read.option("header", "true").option("multiLine", "true").option(
+        "escape", '"').csv(f"{scratch}/copy").first()
+    assert back.employee_name == "  Ann " and back.job_title == row.job_title
+    os.makedirs(f"{scratch}/pay")
+    with open(f"{scratch}/pay/a.csv", "w") as fh:
+        fh.write(",".join(COLS) + '\n1,2,3,12.345,2024-01-31,\n2,2,3,"45,000.00",2024-02-30,\n')
+    for r in read_csv(spark, f"{scratch}/pay", schema=SALARY).collect():
+        assert r.salary_amount is None and r.department_id == 3
+    with pytest.raises(ValueError, match="department_name"):
+        read_csv(spark, folder, schema=DEPARTMENT)
+
+
+def test_csv_folders_to_gold_twice(spark, data_root, scratch):
+    t = load_payroll(spark, f"{data_root}/sf0.001").as_dict()
+    for name, table in t.items():
+        write_csv(table, f"{scratch}/raw/{name}")
+    paths, found = LayerPaths(f"{scratch}/lake"), []
+    for _ in range(2):
+        found.append(_sorted(run_full(spark, read_landed(spark, f"{scratch}/raw"), paths)))
+    want = run_full(spark, t, LayerPaths(f"{scratch}/other"))
+    assert found[0] == found[1] == _sorted(want)
+
+
+def test_line_breaks_do_not_fit_numbers(spark):
+    values = spark.createDataFrame([("123\n",), ("123\r",), (" 123 ",)], "v string")
+    found = values.select(parse_id("v").alias("i"), parse_amount("v").alias("a")).collect()
+    assert [r.i for r in found] == [None, None, 123]
+    assert [r.a is None for r in found] == [True, True, False]

@@ -76,18 +76,32 @@ def test_forecast_matches_least_squares(kept, kept_pd):
 
 def test_anomaly_scores_match_pandas(kept, kept_pd):
     got = statistics.payment_anomaly_score(kept).toPandas().set_index("salary_id")
-    emp = kept_pd.groupby("employee_id")["amount"].agg(["mean", "std"])
-    dep = kept_pd.groupby("department_id")["amount"].agg(["mean", "std"])
+
+    def distance(amount, others):
+        if len(others) < 2:
+            return np.nan
+        spread = max(others.std(), abs(others.mean()) * statistics.LEAST_SPREAD)
+        return abs(amount - others.mean()) / spread if spread > 0 else np.nan
+
     for r in kept_pd.sample(200, random_state=1).itertuples():
-        e, d = emp.loc[r.employee_id], dep.loc[r.department_id]
-        ze = (r.amount - e["mean"]) / e["std"] if e["std"] > 0 else np.nan
-        zd = (r.amount - d["mean"]) / d["std"] if d["std"] > 0 else np.nan
-        want = np.nanmax([abs(ze), abs(zd)]) if not (np.isnan(ze) and np.isnan(zd)) else None
+        rest = kept_pd[kept_pd.salary_id != r.salary_id]
+        both = [distance(r.amount, rest.amount[rest[k] == getattr(r, k)])
+                for k in ("employee_id", "department_id")]
         have = got.loc[r.salary_id, "anomaly_score"]
-        if want is None:
+        if np.isnan(both).all():
             assert pd.isna(have)
         else:
-            assert math.isclose(have, want, rel_tol=1e-6)
+            assert math.isclose(have, np.nanmax(both), rel_tol=1e-6)
+
+
+def test_tenfold_payment_in_a_short_history_is_flagged(spark):
+    # Made-up pay: six payments of one employee, the last one ten times too high.
+    rows = [(i, 1, 1, "2024-01-31", 30000.0 if i == 5 else 3000.0 + i) for i in range(6)]
+    rows += [(10 + i, 2 + i, 1, "2024-01-31", 1000.0 * i) for i in range(60)]
+    pay = spark.createDataFrame(rows, "salary_id long, employee_id long, department_id long, "
+                                      "salary_date string, salary_amount double")
+    flagged = statistics.payment_anomaly_score(pay).where("is_anomaly").collect()
+    assert [r.salary_id for r in flagged] == [5]
 
 
 def test_band_clustering_bounds_split_nearest_centre(kept, kept_pd):

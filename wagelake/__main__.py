@@ -7,7 +7,7 @@
     python -m wagelake report NAME --raw RAW_DIR --out OUT_DIR
 
 RAW_DIR holds salary, employee, department (and payment_feed) as Parquet
-tables. Reports are written as Parquet to OUT_DIR/NAME, replacing earlier
+tables or, with --csv, the first three as folders of CSV files. Reports are written as Parquet to OUT_DIR/NAME, replacing earlier
 output. The Spark session comes from the environment (spark-submit settings).
 """
 
@@ -20,7 +20,14 @@ import sys
 from pyspark.sql import SparkSession
 
 from wagelake.plans import from_tables
-from wagelake.plans.layers import LayerPaths, run_bronze, run_full, run_gold, run_silver
+from wagelake.plans.layers import (
+    LayerPaths,
+    read_landed,
+    run_bronze,
+    run_full,
+    run_gold,
+    run_silver,
+)
 from wagelake.sources.files import write_layer
 from wagelake.sources.tables import load_payroll
 
@@ -32,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--raw")
     parser.add_argument("--lake")
     parser.add_argument("--out")
+    parser.add_argument("--csv", action="store_true", help="RAW_DIR holds CSV folders")
     parser.add_argument("--run-date", type=dt.date.fromisoformat)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"wagelake-{args.command}").getOrCreate()
@@ -43,10 +51,13 @@ def main(argv: list[str] | None = None) -> int:
         write_layer(job(spark, args.raw), f"{args.out.rstrip('/')}/{args.name}")
         return 0
     paths = LayerPaths(args.lake.rstrip("/"))
+    if args.command in ("full", "bronze"):
+        raw = (read_landed(spark, args.raw) if args.csv
+               else load_payroll(spark, args.raw).as_dict())
     if args.command == "full":
-        run_full(spark, load_payroll(spark, args.raw).as_dict(), paths, args.run_date)
+        run_full(spark, raw, paths, args.run_date)
     elif args.command == "bronze":
-        run_bronze(spark, load_payroll(spark, args.raw).as_dict(), paths, args.run_date).show()
+        run_bronze(spark, raw, paths, args.run_date).show()
     elif args.command == "silver":
         run_silver(spark, paths, args.run_date)
     else:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagelake.functions.columns import all_present, delay_days, money_total, with_calendar
-from wagelake.operators.cleaning import distinct_rows, fits_broadcast
+from wagelake.operators.cleaning import distinct_rows
 from wagelake.operators.enrich import KEPT_PAYMENTS_SQL
 from wagelake.schemas import TOTAL_TYPE
 
@@ -25,9 +25,11 @@ def _key_flags(table: DataFrame, key: str, complete_name: str) -> DataFrame:
     return table.groupBy(key).agg(F.max(all_present(table)).alias(complete_name))
 
 
-def _attach(fact: DataFrame, flags: DataFrame, key: str, probe: DataFrame) -> DataFrame:
-    side = F.broadcast(flags) if fits_broadcast(probe) else flags
-    return fact.join(side, key, "left")
+def _attach(fact: DataFrame, flags: DataFrame, key: str) -> DataFrame:
+    """Left join that keeps rows with a null key out of the join's shuffle, where all
+    of them would land in one partition."""
+    known = fact.where(F.col(key).isNotNull()).join(flags, key, "left")
+    return known.unionByName(fact.where(F.col(key).isNull()), allowMissingColumns=True)
 
 
 def employees_without_payment(employee: DataFrame, salary: DataFrame) -> DataFrame:
@@ -46,8 +48,8 @@ def orphan_payments(salary: DataFrame, employee: DataFrame, department: DataFram
     emp_ids = employee.select("employee_id").distinct().withColumn("has_emp", F.lit(True))
     dep_ids = department.select("department_id").distinct().withColumn("has_dep", F.lit(True))
     pay = salary.select("salary_id", "employee_id", "department_id")
-    pay = _attach(pay, emp_ids, "employee_id", employee)
-    pay = _attach(pay, dep_ids, "department_id", department)
+    pay = _attach(pay, emp_ids, "employee_id")
+    pay = _attach(pay, dep_ids, "department_id")
     emp_missing = F.col("employee_id").isNotNull() & F.col("has_emp").isNull()
     dep_missing = F.col("department_id").isNotNull() & F.col("has_dep").isNull()
     missing = (F.when(emp_missing & dep_missing, "both").when(emp_missing, "employee")
@@ -67,8 +69,8 @@ def payment_quarantine(salary: DataFrame, employee: DataFrame, department: DataF
     emp = _key_flags(employee, "employee_id", "emp_complete")
     dep = _key_flags(department, "department_id", "dep_complete")
     pay = salary.withColumn("complete", all_present(salary))
-    pay = _attach(pay, emp, "employee_id", employee)
-    pay = _attach(pay, dep, "department_id", department)
+    pay = _attach(pay, emp, "employee_id")
+    pay = _attach(pay, dep, "department_id")
     reason = (
         F.when(~F.col("complete"), "null_field")
         .when(F.col("emp_complete").isNull(), "unknown_employee")

@@ -7,13 +7,6 @@ from pyspark.sql import functions as F
 
 from wagelake.functions.columns import all_present
 
-# Largest dimension, in rows, that is broadcast to every task. Above it the
-# join falls back to a shuffle join, which adaptive execution can still turn
-# into a broadcast once the real size is known. A session can change the
-# bound with the setting named by BROADCAST_ROWS_CONF.
-BROADCAST_MAX_ROWS = 200_000
-BROADCAST_ROWS_CONF = "wagelake.broadcast.maxRows"
-
 
 def null_rows(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` is null, all columns unchanged, repeats kept."""
@@ -29,15 +22,6 @@ def drop_incomplete(df: DataFrame, required: list[str] | None = None) -> DataFra
     return df.where(all_present(df, required))
 
 
-def unique_rows(df: DataFrame, key: list[str]) -> DataFrame:
-    """One row per key value, for tables whose repeated keys are re-sent copies.
-
-    Runs as a partial and final aggregate, so copies collapse inside each map
-    task before the shuffle, however many there are of one key.
-    """
-    return df.dropDuplicates(key)
-
-
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Each distinct row once, for tables whose repeats are identical copies.
 
@@ -48,58 +32,6 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def broadcast_bound(df: DataFrame) -> int:
-    """The session's broadcast bound in rows (``wagelake.broadcast.maxRows``)."""
-    value = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
-    return int(value) if value is not None else BROADCAST_MAX_ROWS
-
-
-# Probe results by (plan, exact input files, bound). Spark writes new file
-# names whenever a table is rewritten, so a changed table never matches.
-_PROBED: dict[tuple, bool] = {}
-_PROBED_LIMIT = 256
-
-
-def _probe_key(df: DataFrame, bound: int) -> tuple | None:
-    files = tuple(sorted(df.inputFiles()))
-    if not files:
-        return None
-    return (df.semanticHash(), files, bound)
-
-
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (default: the session's bound).
-
-    Counts at most ``max_rows + 1`` rows, so a large table is not read to the
-    end, and remembers the answer for the same plan over the same files.
-    """
-    bound = broadcast_bound(df) if max_rows is None else max_rows
-    if bound <= 0:
-        return False
-    key = _probe_key(df, bound)
-    if key is not None and key in _PROBED:
-        return _PROBED[key]
-    small = df.limit(bound + 1).count() <= bound
-    if key is not None:
-        if len(_PROBED) >= _PROBED_LIMIT:
-            _PROBED.clear()
-        _PROBED[key] = small
-    return small
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, key: str | list[str], how: str = "inner",
-                   size_probe: DataFrame | None = None,
-                   max_rows: int | None = None) -> DataFrame:
-    """Join a dimension onto a fact, broadcasting it only when its size is checked small.
-
-    ``size_probe`` is a cheaper frame whose row count bounds ``dim`` (such as the
-    raw table ``dim`` was cleaned from); it defaults to ``dim`` itself.
-    """
-    probe = size_probe if size_probe is not None else dim
-    side = F.broadcast(dim) if fits_broadcast(probe, max_rows) else dim
-    return fact.join(side, key, how)
-
-
 def clean_employees(employee: DataFrame) -> DataFrame:
     """Employees with no null in any column, each copy once (copies share the id)."""
     return distinct_rows(drop_incomplete(employee)).select(

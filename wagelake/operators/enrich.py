@@ -18,7 +18,6 @@ from wagelake.operators.cleaning import (
     clean_departments,
     clean_employees,
     complete_payments,
-    join_dimension,
 )
 from wagelake.schemas import (
     AMOUNT_TYPE,
@@ -53,8 +52,7 @@ def stamp_processed(df: DataFrame, run_date: dt.date) -> DataFrame:
 def paid_with_department(salary: DataFrame, department: DataFrame) -> DataFrame:
     """Complete, de-duplicated payments charged to a department with a name, with calendar columns."""
     pay = complete_payments(salary)
-    pay = join_dimension(pay, clean_departments(department), "department_id",
-                         size_probe=department)
+    pay = pay.join(clean_departments(department), "department_id")
     # Stated explicitly so every branch reading these rows pushes the same
     # filter into the scan and they all share one de-duplicating shuffle.
     return with_calendar(pay).where(F.col("year").isNotNull() & F.col("month").isNotNull())
@@ -64,16 +62,15 @@ def kept_payments(salary: DataFrame, employee: DataFrame, department: DataFrame)
     """The kept payments with employee and department attributes and calendar columns.
 
     Plan: null filters reach the scan; copies collapse map-side in the
-    de-duplication; both dimensions join by broadcast when their size is
-    checked small, else by shuffle join.
+    de-duplication; Spark broadcasts a dimension whose size is below its own
+    threshold and else joins by shuffle.
     """
     pay = paid_with_department(salary, department)
-    pay = join_dimension(pay, clean_employees(employee), "employee_id", size_probe=employee)
+    pay = pay.join(clean_employees(employee), "employee_id")
     return pay.select(*KEPT_COLUMNS)
 
 
-def period_totals(pay: DataFrame, employees: DataFrame, employee_probe: DataFrame | None = None
-                  ) -> DataFrame:
+def period_totals(pay: DataFrame, employees: DataFrame) -> DataFrame:
     """Per employee and month: the month's and the year's total, with name and title.
 
     Only months of employees present in ``employees`` survive, so joining this
@@ -83,7 +80,7 @@ def period_totals(pay: DataFrame, employees: DataFrame, employee_probe: DataFram
     """
     monthly = pay.groupBy("employee_id", "year", "month").agg(
         F.sum("salary_amount").alias("month_total"))
-    monthly = join_dimension(monthly, employees, "employee_id", size_probe=employee_probe)
+    monthly = monthly.join(employees, "employee_id")
     year_window = Window.partitionBy("employee_id", "year")
     return monthly.withColumn("year_total", F.sum("month_total").over(year_window))
 
@@ -97,7 +94,7 @@ def salary_enriched(salary: DataFrame, employee: DataFrame, department: DataFram
     lets adaptive execution split a hot employee-month across tasks.
     """
     pay = paid_with_department(salary, department)
-    totals = period_totals(pay, clean_employees(employee), employee)
+    totals = period_totals(pay, clean_employees(employee))
     out = pay.join(totals, ["employee_id", "year", "month"])
     return out.select(
         "salary_id", "employee_id", "employee_name", "job_title", "department_id",

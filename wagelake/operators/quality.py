@@ -70,14 +70,14 @@ def duplicate_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 def conflicting_copies(df: DataFrame, key: str) -> DataFrame:
     """Key values whose rows are not all identical: repeats that are not plain copies.
 
-    Compares the smallest and largest whole row per key, an aggregate that
-    combines map-side, so a key repeated millions of times costs one row per
-    task. Null keys are ignored.
+    Identical rows are counted first, so a key re-sent millions of times costs
+    one row per task, and both steps are hash aggregates. Null keys are ignored.
     """
-    row = F.struct(*[F.col(c) for c in df.columns])
-    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.min(row).alias("lo"), F.max(row).alias("hi"), F.count(F.lit(1)).alias("row_count"))
-    return per_key.where(F.col("lo") != F.col("hi")).select(key, "row_count")
+    versions = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(
+        F.count(F.lit(1)).alias("__copies"))
+    per_key = versions.groupBy(key).agg(
+        F.count(F.lit(1)).alias("versions"), F.sum("__copies").alias("row_count"))
+    return per_key.where(F.col("versions") > 1).select(key, "row_count")
 
 
 def overlong_values(tables: dict[str, tuple[DataFrame, str, list[str]]],

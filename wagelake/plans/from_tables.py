@@ -21,7 +21,6 @@ from wagelake.operators.cleaning import (
     clean_departments,
     clean_employees,
     complete_payments,
-    join_dimension,
 )
 from wagelake.operators.cleaning import drop_incomplete as complete_rows
 from wagelake.operators.cleaning import null_rows as _null_rows
@@ -30,7 +29,6 @@ from wagelake.plans.layers import (
     resolve_run_date,
     run_bronze,
     run_full,
-    run_gold,
     run_silver,
 )
 from wagelake.sources.files import read_layer, write_layer
@@ -112,15 +110,13 @@ def calendar_columns(spark, data_dir):
 def join_employee(spark, data_dir):
     """Complete payments joined to clean employees; payments without one drop out."""
     t = load_payroll(spark, data_dir)
-    return join_dimension(complete_payments(t.salary), clean_employees(t.employee),
-                          "employee_id", size_probe=t.employee)
+    return complete_payments(t.salary).join(clean_employees(t.employee), "employee_id")
 
 
 def join_department(spark, data_dir):
     """Complete payments joined to named departments; payments without one drop out."""
     t = load_payroll(spark, data_dir)
-    return join_dimension(complete_payments(t.salary), clean_departments(t.department),
-                          "department_id", size_probe=t.department)
+    return complete_payments(t.salary).join(clean_departments(t.department), "department_id")
 
 
 def attach_monthly_total(spark, data_dir):
@@ -197,9 +193,12 @@ def department_month_pivot(spark, data_dir):
     return reports.department_month_pivot(_kept(spark, data_dir))
 
 
-def salary_gold(spark, data_dir):
-    """The gold table computed from the raw tables, written and read back."""
-    out = run_folder(spark, "salary_gold")
+def salary_gold(spark, data_dir, out: str | None = None):
+    """The gold table computed from the raw tables, written to ``out`` and read back.
+
+    Earlier contents of ``out`` are replaced; by default it is a new folder.
+    """
+    out = out or run_folder(spark, "salary_gold")
     write_layer(reports.salary_gold(_kept(spark, data_dir)), out)
     return read_layer(spark, out)
 
@@ -284,10 +283,13 @@ def orphan_payments(spark, data_dir):
     return audit.orphan_payments(t.salary, t.employee, t.department)
 
 
-def payment_quarantine(spark, data_dir):
-    """Payments dropped by the silver cleaning, written beside silver and read back."""
+def payment_quarantine(spark, data_dir, out: str | None = None):
+    """Payments dropped by the silver cleaning, written to ``out`` and read back.
+
+    Earlier contents of ``out`` are replaced; by default it is a new folder.
+    """
     t = load_payroll(spark, data_dir)
-    out = run_folder(spark, "payment_quarantine")
+    out = out or run_folder(spark, "payment_quarantine")
     write_layer(audit.payment_quarantine(t.salary, t.employee, t.department), out)
     return read_layer(spark, out)
 
@@ -429,8 +431,3 @@ def payroll_full_run(spark, data_dir, out_root: str | None = None,
     """Raw tables to bronze, silver and gold; return the gold table."""
     paths = LayerPaths(out_root or run_folder(spark, "payroll_lake"))
     return run_full(spark, load_payroll(spark, data_dir).as_dict(), paths, run_date)
-
-
-def gold_from_silver(spark, lake_root: str):
-    """Rebuild gold from an existing lake's silver fact."""
-    return run_gold(spark, LayerPaths(lake_root))

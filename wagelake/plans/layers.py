@@ -25,8 +25,8 @@ from wagelake.operators.enrich import (
 )
 from wagelake.operators.quality import cleaning_counts, conflicting_copies, null_counts
 from wagelake.operators.reports import salary_gold
-from wagelake.schemas import ENRICHED_COLUMNS, SOURCE_LABELS
-from wagelake.sources.files import read_layer, write_layer
+from wagelake.schemas import DEPARTMENT, EMPLOYEE, ENRICHED_COLUMNS, SALARY, SOURCE_LABELS
+from wagelake.sources.files import read_csv, read_layer, write_layer
 from wagelake.sources.jdbc import read_jdbc
 
 AUDIT_COLUMNS = ["ingestion_date", "source_file"]
@@ -91,6 +91,13 @@ def run_bronze(spark: SparkSession, sources: dict[str, DataFrame], paths: LayerP
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def read_landed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The three landed CSV folders with their declared types."""
+    return {name: read_csv(spark, f"{folder.rstrip('/')}/{name}", schema)
+            for name, schema in (("salary", SALARY), ("employee", EMPLOYEE),
+                                 ("department", DEPARTMENT))}
+
+
 def read_bronze(spark: SparkSession, paths: LayerPaths, name: str) -> DataFrame:
     """A bronze table's source columns, without the audit columns."""
     return read_layer(spark, paths.bronze(name)).drop(*AUDIT_COLUMNS)

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wagelake.functions.parsing import parser_for
+from wagelake.sources.streams import open_stream
+
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table folder written by :func:`write_layer`."""
@@ -47,59 +50,33 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modificationTime").alias("modified_at"))
 
 
-def _arrow_uri(path: str) -> str:
-    """Spark lists local files as 'file:/x'; Arrow wants 'file:///x'."""
-    if path.startswith("file:") and not path.startswith("file://"):
-        return "file://" + path[len("file:"):]
-    return path
-
-
 def _first_lines(batches):
     """Read only the first line of each listed file (a few kilobytes each)."""
     import pandas as pd
-    from pyarrow import fs
 
     for pdf in batches:
         headers = []
         for path in pdf["path"]:
-            filesystem, inner = fs.FileSystem.from_uri(_arrow_uri(path))
             head = b""
-            with filesystem.open_input_stream(inner) as stream:
-                while b"\n" not in head:
-                    chunk = stream.read(65536)
-                    if not chunk:
-                        break
+            with open_stream(path) as stream:
+                while b"\n" not in head and (chunk := stream.read(65536)):
                     head += chunk
-            headers.append(head.split(b"\n", 1)[0].decode("utf-8").rstrip("\r"))
-        yield pd.DataFrame({"file": pdf["path"], "header": headers})
+            headers.append(head.split(b"\n", 1)[0].decode("utf-8-sig").rstrip("\r"))
+        yield pd.DataFrame({"file": pdf["file"], "header": headers})
 
 
 def _header_layouts(spark: SparkSession, path: str) -> DataFrame:
-    """The header line of each file below ``path``: (file, header).
+    """The header line of each file below ``path``, without a byte-order mark: (file, header).
 
     Files are listed without reading content, and each task reads just the
     first line of its files, so the cost grows with the number of files,
     not with their size.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(path).select("path"))
+             .load(path).select("path", F.col("_metadata.file_path").alias("file")))
     return files.mapInPandas(_first_lines, "file string, header string")
 
 
-def _header_layouts_by_scan(spark: SparkSession, path: str) -> DataFrame:
-    """The same as :func:`_header_layouts` through Spark's text source.
-
-    For file systems Arrow cannot open; it reads every line once, keeping
-    the first line of each file.
-    """
-    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("pos"))
-    return lines.where(F.col("block") == 0).groupBy("file").agg(
-        F.min_by("value", "pos").alias("header"))
-
-
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              sep: str = ",", date_format: str = "yyyy-MM-dd",
              timestamp_format: str | None = None) -> DataFrame:
@@ -107,48 +84,53 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
     Without ``schema`` the types are inferred. With one, values bind to
     columns by the header's names, file by file, so files whose headers list
-    the columns in different orders read the same. Text that does not fit a
-    column's type reads as null in that column only. Columns of the schema
-    that a file lacks are null.
+    the columns in different orders read the same. Values are read as text and
+    then parsed strictly: text that does not fit a column's type, such as an
+    amount with three decimals, is null in that column only. Text columns keep
+    their text as it is. A column that some files lack is null there; one that
+    no file has raises an error.
     """
-    reader = spark.read.option("header", "true").option("sep", sep)
+    reader = spark.read.option("header", "true").option("sep", sep).option(
+        "recursiveFileLookup", "true")
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
-    reader = reader.option("mode", "PERMISSIVE").option("dateFormat", date_format)
-    if timestamp_format:
-        reader = reader.option("timestampFormat", timestamp_format)
-    def layouts(headers: DataFrame) -> list:
-        # One row per distinct header layout: a handful, whatever the file count.
-        return headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
-
-    try:
-        found = layouts(_header_layouts(spark, path))
-    except Exception:  # a file system Arrow cannot open: read headers through Spark
-        found = layouts(_header_layouts_by_scan(spark, path))
-    frames = []
-    by_name = {f.name.lower(): f for f in schema.fields}
-    for row in found:
-        names = [n.strip().strip('"') for n in row["header"].split(sep)]
-        fields = [T.StructField(n, by_name[n.lower()].dataType if n.lower() in by_name
-                                else T.StringType()) for n in names]
-        part = reader.schema(T.StructType(fields)).option("enforceSchema", "true") \
-            .csv(row["files"])
-        frames.append(part.select(*[
-            (F.col(f.name) if f.name.lower() in {n.lower() for n in names}
-             else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema.fields]))
-    if not frames:
+    headers = _header_layouts(spark, path)
+    # Distinct headers are few, whatever the number of files.
+    layouts = {r.header: [n.strip().strip('"').lower() for n in r.header.split(sep)]
+               for r in headers.select("header").distinct().collect() if r.header}
+    if not layouts:
         return spark.createDataFrame([], schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    missing = [f.name for f in schema.fields
+               if not any(f.name.lower() in names for names in layouts.values())]
+    if missing:
+        raise ValueError(f"no CSV file in {path} has the columns {', '.join(missing)}")
+    width = max(map(len, layouts.values()))
+    rows = (reader.option("multiLine", "true").option("escape", '"')
+            .schema(", ".join(f"_{i} string" for i in range(width))).csv(path))
+    if len(layouts) > 1:
+        rows = rows.select("*", F.col("_metadata.file_path").alias("file")).join(headers, "file")
+
+    def value(field: T.StructField):
+        found = F.lit(None).cast("string")
+        for header, names in layouts.items():
+            if field.name.lower() in names:
+                column = F.col(f"_{names.index(field.name.lower())}")
+                found = column if len(layouts) == 1 else F.when(
+                    F.col("header") == header, column).otherwise(found)
+        if isinstance(field.dataType, T.StringType):
+            return found
+        if isinstance(field.dataType, T.TimestampType) and timestamp_format:
+            return F.try_to_timestamp(found, F.lit(timestamp_format))
+        return parser_for(field.dataType, (date_format,))(found)
+
+    return rows.select(*[value(f).alias(f.name) for f in schema.fields])
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite",
               timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") -> None:
-    """Write CSV files with a header line; nulls are empty fields."""
-    (df.write.mode(mode).option("header", "true")
+    """Write CSV files with a header line; nulls are empty fields and text is kept as it is."""
+    (df.write.mode(mode).option("header", "true").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("timestampFormat", timestamp_format).option("dateFormat", "yyyy-MM-dd")
      .csv(path))
 
