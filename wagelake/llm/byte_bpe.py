@@ -17,7 +17,6 @@ from __future__ import annotations
 import base64
 import heapq
 import sys
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +65,10 @@ def _step(state: int, symbol: int) -> tuple[int, bool]:
     return run, state not in (run, AFTER_BLANK)
 
 
-@lru_cache(maxsize=1)
+#: The automaton, made on first use; functions that go to tasks can carry it.
+_MADE: dict[str, tuple] = {}
+
+
 def _automaton() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Transition functions closed under composition.
 
@@ -131,7 +133,9 @@ def piece_starts(codes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
             pairs |= (one == ord(a)) & (two == ord(b))
         symbols[quotes[pairs]] = LONG
 
-    functions, table, state_of, begins = _automaton()
+    if "automaton" not in _MADE:
+        _MADE["automaton"] = _automaton()
+    functions, table, state_of, begins = _MADE["automaton"]
     after = state_of[_scan(functions[symbols + SYMBOLS * first], table)]
     before = np.append(np.uint8(DONE), after[:-1])
     return np.flatnonzero(begins[before, symbols] | first)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 
@@ -21,9 +20,14 @@ def _class_of(code: int) -> int:
     return {"L": LETTER, "N": NUMBER}.get(unicodedata.category(chr(code))[0], OTHER)
 
 
-@lru_cache(maxsize=1)
+#: Made on first use; a plain dictionary, as functions that go to tasks can carry it.
+_MADE: dict[str, np.ndarray] = {}
+
+
 def _basic_plane() -> np.ndarray:
-    return np.fromiter(map(_class_of, range(1 << 16)), np.uint8, 1 << 16)
+    if "plane" not in _MADE:
+        _MADE["plane"] = np.fromiter(map(_class_of, range(1 << 16)), np.uint8, 1 << 16)
+    return _MADE["plane"]
 
 
 def code_points(text: str) -> np.ndarray:

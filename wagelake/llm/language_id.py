@@ -160,12 +160,11 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text",
            T.StructField("rejected", T.BooleanType())]
     keep = [c for c in (keep or docs.columns) if c not in {f.name for f in new}]
     rows = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(text_col).alias("__text"))
-    known = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
         for batch in batches:
             texts = batch.column("__text").to_pylist()
-            parts = [known.value.predict(texts[k:k + GROUP]) for k in range(0, len(texts), GROUP)]
+            parts = [model.predict(texts[k:k + GROUP]) for k in range(0, len(texts), GROUP)]
             names, scores, rejected = zip(*parts) if parts else ([], [], [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c) for c in keep] + [
