@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ("salary", "employee", "department", "payment_feed")
+TABLES = ("salary", "employee", "department", "payment_feed", "department_assignment")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

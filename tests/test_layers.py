@@ -50,7 +50,8 @@ def test_silver_writes_audits_and_quarantine_partition(spark, data_root, scratch
     dropped = {r[0] for r in out.quarantine.select("salary_id").collect()}
     every = {r[0] for r in t.salary.select("salary_id").distinct().collect()}
     assert kept.isdisjoint(dropped) and kept | dropped == every
-    profile = {r.column_name: r.null_count for r in out.null_profile.collect()}
+    profile = {r.column_name: r.value for r in out.audit.collect()
+               if r.measure == "null_count"}
     assert profile["salary_amount"] == t.salary.where("salary_amount is null").count()
 
 

@@ -56,6 +56,29 @@ def cleaning_counts(tables: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
+def cleaning_audit(tables: dict[str, DataFrame], profiled: str = "salary") -> DataFrame:
+    """Nulls per column of one table and rows before and after cleaning of all of them.
+
+    One row per figure: (table_name, column_name, measure, value). Each table is
+    read once, by one aggregate. Repeated rows count each time.
+    """
+    def figure(name, column, measure, value):
+        return F.struct(F.lit(name).alias("table_name"),
+                        F.lit(column).cast("string").alias("column_name"),
+                        F.lit(measure).alias("measure"), F.col(value).alias("value"))
+
+    frames = []
+    for name, df in tables.items():
+        columns = df.columns if name == profiled else []
+        counted = df.agg(F.count(F.lit(1)).alias("before"),
+                         F.count_if(all_present(df)).alias("after"),
+                         *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in columns])
+        frames.append(counted.select(F.inline(F.array(
+            figure(name, None, "rows_before", "before"), figure(name, None, "rows_after", "after"),
+            *[figure(name, c, "null_count", f"nulls_{c}") for c in columns]))))
+    return _union(frames)
+
+
 def duplicate_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Key values held by more than one row, per table; null keys are ignored."""
     return _union([
@@ -198,3 +221,26 @@ UNION ALL
 SELECT 'department', department_id, count(*) FROM department
 WHERE department_id IS NOT NULL GROUP BY department_id HAVING count(DISTINCT department) > 1
 """
+
+CLEANING_AUDIT_SQL = """
+SELECT 'salary' AS table_name, column_name, 'null_count' AS measure, value FROM (
+  UNPIVOT (SELECT count(*) - count(salary_id) AS salary_id,
+                  count(*) - count(employee_id) AS employee_id,
+                  count(*) - count(department_id) AS department_id,
+                  count(*) - count(salary_amount) AS salary_amount,
+                  count(*) - count(salary_date) AS salary_date,
+                  count(*) - count(recorded_at) AS recorded_at,
+                  CAST(0 AS BIGINT) AS ingestion_date, CAST(0 AS BIGINT) AS source_file
+           FROM salary)
+  ON COLUMNS(*) INTO NAME column_name VALUE value)
+UNION ALL SELECT 'salary', NULL, 'rows_before', count(*) FROM salary
+UNION ALL SELECT 'salary', NULL, 'rows_after', count(*) FROM salary WHERE salary_id IS NOT NULL
+  AND employee_id IS NOT NULL AND department_id IS NOT NULL AND salary_amount IS NOT NULL
+  AND salary_date IS NOT NULL AND recorded_at IS NOT NULL
+UNION ALL SELECT 'employee', NULL, 'rows_before', count(*) FROM employee
+UNION ALL SELECT 'employee', NULL, 'rows_after', count(*) FROM employee WHERE employee_id IS NOT NULL
+  AND employee_name IS NOT NULL AND job_title IS NOT NULL AND work_location IS NOT NULL
+UNION ALL SELECT 'department', NULL, 'rows_before', count(*) FROM department
+UNION ALL SELECT 'department', NULL, 'rows_after', count(*) FROM department
+WHERE department_id IS NOT NULL AND department_name IS NOT NULL
+"""

@@ -16,7 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelake.functions.columns import with_calendar
-from wagelake.operators import audit, enrich, feed, names, quality, reports, statistics, timeline
+from wagelake.operators import (
+    audit,
+    enrich,
+    feed,
+    history,
+    names,
+    quality,
+    reports,
+    statistics,
+    timeline,
+)
 from wagelake.operators.cleaning import (
     clean_departments,
     clean_employees,
@@ -24,6 +34,7 @@ from wagelake.operators.cleaning import (
 )
 from wagelake.operators.cleaning import drop_incomplete as complete_rows
 from wagelake.operators.cleaning import null_rows as _null_rows
+from wagelake.plans.corrections import run_corrected
 from wagelake.plans.layers import (
     LayerPaths,
     resolve_run_date,
@@ -241,6 +252,10 @@ def monthly_joiners_leavers(spark, data_dir):
     return timeline.monthly_joiners_leavers(_kept(spark, data_dir))
 
 
+def employee_department_history(spark, data_dir):
+    return history.employee_department_history(_kept(spark, data_dir))
+
+
 # --- statistics ---------------------------------------------------------------
 
 def job_title_pay_spread(spark, data_dir):
@@ -308,6 +323,15 @@ def payroll_reconciliation(spark, data_dir):
         t.salary, enrich.kept_payments(t.salary, t.employee, t.department))
 
 
+def payment_department_check(spark, data_dir):
+    return history.payment_department_check(
+        _kept(spark, data_dir), read_raw(spark, data_dir, "department_assignment"))
+
+
+def suspected_double_payments(spark, data_dir):
+    return history.suspected_double_payments(_kept(spark, data_dir))
+
+
 # --- quality checks -------------------------------------------------------------
 
 def null_rows(spark, data_dir, table: str = "salary", column: str = "salary_amount"):
@@ -409,6 +433,23 @@ def payment_upsert(spark, data_dir, out_root: str | None = None):
     return read_layer(spark, f"{root}/payments").select(*feed.MERGED_COLUMNS)
 
 
+def payment_version_history(spark, data_dir, out: str | None = None):
+    """Every version of every payment, written to ``out`` and read back."""
+    out = out or run_folder(spark, "payment_version_history")
+    conformed, _ = feed.conform_feed(read_raw(spark, data_dir, "payment_feed"))
+    write_layer(history.payment_version_history(read_raw(spark, data_dir, "salary"), conformed),
+                out)
+    return read_layer(spark, out)
+
+
+def corrected_payroll_run(spark, data_dir, out_root: str | None = None,
+                          run_date: dt.date | None = None):
+    """Merge the feed, rebuild silver and gold, and return the changed department months."""
+    paths = LayerPaths(out_root or run_folder(spark, "corrected_lake"))
+    return run_corrected(spark, load_payroll(spark, data_dir).as_dict(),
+                         read_raw(spark, data_dir, "payment_feed"), paths, run_date)
+
+
 # --- layer jobs -----------------------------------------------------------------
 
 def bronze_ingest(spark, data_dir, out_root: str | None = None,
@@ -426,6 +467,14 @@ def silver_build(spark, data_dir, out_root: str | None = None,
     return run_silver(spark, paths, run_date, bronze=bronze).salary_silver
 
 
+def silver_audit(spark, data_dir, out_root: str | None = None,
+                 run_date: dt.date | None = None):
+    """Build silver from the raw tables and return the audit written beside it."""
+    paths = LayerPaths(out_root or run_folder(spark, "payroll_lake"))
+    bronze = load_payroll(spark, data_dir).as_dict()
+    return run_silver(spark, paths, run_date, bronze=bronze).audit
+
+
 def payroll_full_run(spark, data_dir, out_root: str | None = None,
                      run_date: dt.date | None = None):
     """Raw tables to bronze, silver and gold; return the gold table."""

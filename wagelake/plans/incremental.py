@@ -21,13 +21,15 @@ def refresh_enriched(stored: DataFrame, batch_salary: DataFrame, employee: DataF
                      department: DataFrame, low=BAND_LOW, high=BAND_HIGH) -> DataFrame:
     """The stored fact after folding in ``batch_salary``, as a full rebuild would give.
 
-    Returns all rows of the touched years (the partitions to rewrite).
+    Returns all rows of the batch's years (the partitions to rewrite).
     """
-    new = kept_payments(batch_salary, employee, department).join(
-        stored.select("salary_id"), "salary_id", "left_anti")
+    new = kept_payments(batch_salary, employee, department)
+    # A payment's copies have its pay date, so only the batch's years can hold them.
+    # Naming the years keeps the scan of the fact to their partitions.
+    years = [r.year for r in new.select("year").distinct().collect()]
+    in_years = stored.where(F.col("year").isin(years))
+    new = new.join(in_years.select("salary_id"), "salary_id", "left_anti")
     touched = new.select("employee_id", "year").distinct()
-    years = touched.select("year").distinct()
-    in_years = stored.join(years, "year", "left_semi")
     keep_as_is = in_years.join(touched, ["employee_id", "year"], "left_anti")
     redo = in_years.join(touched, ["employee_id", "year"], "left_semi") \
         .select(*new.columns).unionByName(new)

@@ -23,7 +23,7 @@ from wagelake.operators.enrich import (
     salary_silver,
     stamp_ingestion,
 )
-from wagelake.operators.quality import cleaning_counts, conflicting_copies, null_counts
+from wagelake.operators.quality import cleaning_audit, conflicting_copies
 from wagelake.operators.reports import salary_gold
 from wagelake.schemas import DEPARTMENT, EMPLOYEE, ENRICHED_COLUMNS, SALARY, SOURCE_LABELS
 from wagelake.sources.files import read_csv, read_layer, write_layer
@@ -134,12 +134,8 @@ class SilverOutputs:
         return self._read("payment_quarantine")
 
     @property
-    def null_profile(self) -> DataFrame:
-        return self._read("audit_null_profile")
-
-    @property
-    def cleaning_counts(self) -> DataFrame:
-        return self._read("audit_cleaning_counts")
+    def audit(self) -> DataFrame:
+        return self._read("silver_audit")
 
 
 class ConflictingKeys(ValueError):
@@ -155,9 +151,9 @@ def check_copies(tables: dict[str, DataFrame]) -> None:
     keys = {"salary": "salary_id", "employee": "employee_id", "department": "department_id"}
     found = []
     for name, key in keys.items():
-        sample = conflicting_copies(tables[name], key).limit(5).collect()
-        if sample:
-            found.append(f"{name}.{key}: " + ", ".join(str(r[0]) for r in sample))
+        n, first = conflicting_copies(tables[name], key).agg(F.count("*"), F.min(key)).first()
+        if n:
+            found.append(f"{n} values of {name}.{key}, the smallest {first}")
     if found:
         raise ConflictingKeys("keys holding different rows: " + "; ".join(found))
 
@@ -169,8 +165,8 @@ def run_silver(spark: SparkSession, paths: LayerPaths, run_date: dt.date | None
 
     Writes the keyed ``salary_enriched`` fact once (partitioned by year) and
     derives ``salary_silver`` from what was written, so the join and totals
-    run once for every sink. Also writes the drop quarantine and the audit
-    profiles (nulls per column of salary, rows before and after cleaning).
+    run once for every sink. Also writes the drop quarantine and ``silver_audit``
+    (nulls per column of salary, rows before and after cleaning).
     Independent tables are written as concurrent jobs. ``bronze`` gives the
     bronze tables as frames instead of reading them from ``paths``. With
     ``check_keys`` the run first verifies that repeated ids are identical
@@ -178,7 +174,10 @@ def run_silver(spark: SparkSession, paths: LayerPaths, run_date: dt.date | None
     """
     day = resolve_run_date(run_date)
     if bronze is None:
-        bronze = {name: read_bronze(spark, paths, name) for name in BRONZE_TABLES}
+        bronze = {name: read_layer(spark, paths.bronze(name)) for name in BRONZE_TABLES}
+    audited = {name: df if set(AUDIT_COLUMNS) <= set(df.columns)
+               else stamp_ingestion(df, SOURCE_LABELS[name], day) for name, df in bronze.items()}
+    bronze = {name: df.drop(*AUDIT_COLUMNS) for name, df in bronze.items()}
     salary, employee, department = (bronze["salary"], bronze["employee"],
                                     bronze["department"])
     if check_keys:
@@ -194,10 +193,7 @@ def run_silver(spark: SparkSession, paths: LayerPaths, run_date: dt.date | None
         fact_and_silver,
         lambda: write_layer(payment_quarantine(salary, employee, department),
                             paths.silver("payment_quarantine")),
-        lambda: write_layer(null_counts(salary, "salary"), paths.silver("audit_null_profile")),
-        lambda: write_layer(cleaning_counts({"salary": salary, "employee": employee,
-                                             "department": department}),
-                            paths.silver("audit_cleaning_counts")),
+        lambda: write_layer(cleaning_audit(audited), paths.silver("silver_audit")),
         lambda: write_layer(employee_silver(employee), paths.silver("employee_silver")),
         lambda: write_layer(department_silver(department), paths.silver("department_silver")),
     ])

@@ -42,7 +42,8 @@ def payment_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.parquet(landing)
 
 
-def _run(writer, processing_time: str | None) -> StreamingQuery:
+def run_stream(writer, processing_time: str | None) -> StreamingQuery:
+    """Start a stream; without ``processing_time``, work through what has landed and stop."""
     if processing_time:
         return writer.trigger(processingTime=processing_time).start()
     query = writer.trigger(availableNow=True).start()
@@ -64,7 +65,7 @@ def ingest_payments(spark: SparkSession, landing: str, bronze: str, checkpoint:
     })
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", bronze))
-    return _run(writer, processing_time)
+    return run_stream(writer, processing_time)
 
 
 def drop_resent_payments(spark: SparkSession, landing: str, output: str, checkpoint: str,
@@ -75,7 +76,7 @@ def drop_resent_payments(spark: SparkSession, landing: str, output: str, checkpo
     rows = payment_stream(spark, landing, max_files_per_trigger).dropDuplicates(["salary_id"])
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", output))
-    return _run(writer, processing_time)
+    return run_stream(writer, processing_time)
 
 
 def route_late_payments(spark: SparkSession, landing: str, queue: str, checkpoint: str,
@@ -98,7 +99,7 @@ def route_late_payments(spark: SparkSession, landing: str, queue: str, checkpoin
                 "delay_days")
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", queue))
-    return _run(writer, processing_time)
+    return run_stream(writer, processing_time)
 
 
 def department_month_totals(spark: SparkSession, landing: str, totals: str, checkpoint: str,
@@ -124,4 +125,4 @@ def department_month_totals(spark: SparkSession, landing: str, totals: str, chec
 
     writer = (agg.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return _run(writer, processing_time)
+    return run_stream(writer, processing_time)
