@@ -66,13 +66,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = 0, size: float
         F.sum("weight").alias("weight"))
     sizes = stored(names.join(wanted, F.col("__source").eqNullSafe(F.col("__name"))).select(
         "__source", "count", F.col("weight").cast("double").alias("weight")), "source_sizes")
-    totals = sizes.agg(F.sum("count").alias("rows"), F.sum("weight").alias("weights"))
-    rate = F.lit(size) * F.col("rows") * F.col("weight") / F.col("weights") / F.col("count")
+    rows, total = sizes.agg(F.sum("count"), F.sum("weight")).first()
+    rate = F.lit(size * (rows or 0) / (total or 1.0)) * F.col("weight") / F.col("count")
     # A stored table of one row per source: Spark knows its size when it plans the join.
-    rates = stored(sizes.join(F.broadcast(totals)).select(
+    rates = stored(sizes.select(
         "__source", poisson_table(rate).alias("__steps")), "source_rates")
     drawn = uniform(F.lit(seed), F.col(id_col))
-    times = F.size(F.filter("__steps", lambda p: p <= drawn))
+    # The number of steps below the drawn number is its place among them.
+    times = (F.array_position(F.sort_array(F.array_append("__steps", drawn)), drawn) - 1).cast("int")
     copies = docs.join(rates, F.col(source_col).eqNullSafe(F.col("__source"))).select(
         *[F.col(f"`{c}`") for c in docs.columns], times.alias("__times"))
     copies = copies.where("__times > 0").withColumn(
