@@ -235,6 +235,51 @@ def test_licence_notices_are_found_with_their_spans(spark):
     assert 0.8 <= found[1].coverage < 1
 
 
+BSD_START = """Redistribution and use in source and binary forms, with or without modification, are
+permitted provided that the following conditions are met: 1. Redistributions of source code must
+retain the above copyright notice, this list of conditions and the following disclaimer. 2.
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the
+distribution. """
+BSD_NAMES = """3. Neither the name of Example Ltd nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission.
+"""
+BSD_END = """THIS SOFTWARE IS PROVIDED BY THE AUTHOR "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT
+OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING
+NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+POSSIBILITY OF SUCH DAMAGE"""
+GNU_NOTICE = """This program is free software; you can redistribute it and/or modify it under the
+terms of the GNU {}General Public License as published by the Free Software Foundation; either
+version {} of the License, or (at your option) any later version"""
+
+
+@pytest.mark.parametrize("text, name", [
+    (BSD_START + BSD_END, "BSD-2-Clause"),
+    (BSD_START + BSD_NAMES + BSD_END, "BSD-3-Clause"),
+    (GNU_NOTICE.format("", 2), "GPL-2.0-or-later"),
+    (GNU_NOTICE.format("", 3), "GPL-3.0-or-later"),
+    (GNU_NOTICE.format("Affero ", 3), "AGPL-3.0-or-later"),
+    (GNU_NOTICE.format("Lesser ", 2.1), "LGPL-2.1-or-later"),
+    ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+    ("Released under the House License", None),
+    ("Licensed under CC BY 3.0", None),
+])
+def test_related_licences_are_told_apart_over_their_whole_span(text, name):
+    found = license_scan.LicenseIndex().scan(f"Début. {text}. The end.")
+    assert [(m["license"], m["first_char"], m["end_char"]) for m in found] == (
+        [(name, 7, 7 + len(text))] if name else [])
+
+
+def test_every_licence_text_is_found_as_itself():
+    index = license_scan.LicenseIndex()
+    for name, text, *_ in license_scan.NOTICES:
+        assert [(m["license"], m["coverage"]) for m in index.scan(text)] == [(name, 1)]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = docs(spark, [])
     assert line_windows.drop_repeated_lines(none).count() == 0

@@ -5,11 +5,15 @@ one with the smallest hash is kept ("winnowing"). An inverted index maps these
 hashes to templates and positions. Texts are winnowed alike, so any five words in
 common give a hit, which proposes a template and where it would start. Only there
 the two are aligned word by word, within a band around that start.
+
+Related licences share most of their words. Of overlapping matches the one with
+most words in common, less those that the text lacks, is kept: what they share
+counts alike for all, so the words that tell them apart decide.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -71,54 +75,67 @@ class Alignment:
     end: int
 
 
-def align(template: list[bytes], words: list[bytes], start: int, band: int) -> Alignment:
-    """Best local alignment of ``template`` with ``words`` near ``start``.
+#: A cell of the alignment holds its score, words matched and first word in one integer,
+#: so that the larger integer is the better cell.
+FIELD = 21
+MATCHED = 1 << FIELD
+SCORE = 1 << 2 * FIELD
+
+
+def align(template: np.ndarray, near: np.ndarray) -> Alignment:
+    """Best local alignment of ``template`` with ``near``, the words around where it may start.
 
-    Equal words score 1, different, missing and extra ones -1. Cell (i, k) pairs
-    template word i with the text's word start - band + i + k.
+    Both hold words as numbers. Equal words score 1, different, missing and extra
+    ones -1. ``near`` is longer than the template by twice the band: cell (i, k)
+    pairs template word i with word i + k of ``near``.
     """
-    width = 2 * band + 1
-    nothing = (0, 0, -1)  # score, words matched, first word
+    width = len(near) - len(template) + 1
+    places = np.arange(width)
+    skips = places * SCORE
     best, found = 0, Alignment(0, 0, 0)
-    above = [nothing] * (width + 1)
-    for i, word in enumerate(template):
-        row, left = [], nothing
-        for k in range(width):
-            j = start - band + i + k
-            if not 0 <= j < len(words):
-                cell = nothing
-            else:
-                score, matched, first = above[k]
-                if words[j] == word:
-                    cell = (score + 1, matched + 1, first if score else j)
-                else:
-                    cell = (score - 1, matched, first)
-                skipped = above[k + 1]
-                cell = max(cell, (skipped[0] - 1, *skipped[1:]), (left[0] - 1, *left[1:]))
-                if cell[0] <= 0:
-                    cell = nothing
-                elif cell[0] > best:
-                    best, found = cell[0], Alignment(cell[1], cell[2], j + 1)
-            row.append(cell)
-            left = cell
-        above = [*row, nothing]
+    above = np.zeros(width + 1, np.int64)
+    for i, word in enumerate(template.tolist()):
+        before = above[:-1]
+        cells = np.where(near[i:i + width] == word,
+                         np.where(before > 0, before, places + i) + (SCORE + MATCHED),
+                         before - SCORE)
+        np.maximum(cells, above[1:] - SCORE, out=cells)
+        cells[cells < SCORE] = 0
+        # Extra words: each cell may go on from any one to its left.
+        cells = np.maximum.accumulate(cells + skips) - skips
+        cells[cells < SCORE] = 0
+        k = int(cells.argmax())
+        cell = int(cells[k])
+        if cell // SCORE > best:
+            best = cell // SCORE
+            found = Alignment(cell // MATCHED % MATCHED, cell % MATCHED, i + k + 1)
+        above[:-1] = cells
     return found
 
 
 class LicenseIndex:
-    """Templates and the inverted index of their winnowed runs."""
+    """Templates and the inverted index of their winnowed runs.
+
+    Each notice is a name, a text, and any number of phrases that a match has to hold.
+    """
 
     def __init__(self, notices=NOTICES):
-        self.names = [name for name, _ in notices]
-        self.templates = [words_of(text)[1] for _, text in notices]
-        self.places = defaultdict(list)
-        for t, words in enumerate(self.templates):
+        self.names = [name for name, *_ in notices]
+        self.telling = [[b" %b " % b" ".join(words_of(phrase)[1]) for phrase in phrases]
+                        for _, _, *phrases in notices]
+        self.places, self.numbers = defaultdict(list), {}
+        self.templates, self.needs = [], []
+        for t, (_, text, *_) in enumerate(notices):
+            words = words_of(text)[1]
             for position, code in zip(*(x.tolist() for x in winnowed(words))):
                 self.places[code].append((t, position))
+            self.templates.append(np.array(
+                [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.int64))
+            self.needs.append(np.unique(self.templates[-1], return_counts=True))
         self.codes = np.array(sorted(self.places), np.uint64)
 
     def scan(self, text: str | None) -> list[dict]:
-        """Matches in the order of the text; where several overlap, the longest."""
+        """Matches in the order of the text; where several overlap, the one that fits best."""
         data, words = words_of(text or "")
         positions, codes = winnowed(words)
         if not len(codes) or not len(self.codes):
@@ -127,23 +144,46 @@ class LicenseIndex:
         hits = np.flatnonzero(self.codes[at] == codes)
         if not len(hits):
             return []
-        starts = defaultdict(set)
+        starts = defaultdict(Counter)
         for position, code in zip(positions[hits].tolist(), codes[hits].tolist()):
             for t, place in self.places[code]:
-                starts[t].add(position - place)
+                starts[t][position - place] += 1
+        numbers = np.fromiter((self.numbers.get(w, 0) for w in words), np.int64, len(words))
         found = []
-        for t, candidates in starts.items():
-            template, last = self.templates[t], None
-            band = 2 + len(template) // 10
-            for start in sorted(candidates):
-                if last is not None and start - last <= band // 2:
-                    continue  # the same place, already within the band
-                last = start
-                a = align(template, words, start, band)
-                if a.matched >= LEAST_COVERAGE * len(template):
-                    found.append((a.matched, a.matched / len(template), t, a.first, a.end))
+        for t, votes in starts.items():
+            found += self._matches(t, votes, words, numbers)
         return self._spans(data, text, words, found)
 
+    def _matches(self, t: int, votes: Counter, words: list[bytes], numbers: np.ndarray):
+        """Where template ``t`` stands, looking first where most runs agree on its start."""
+        size = len(self.templates[t])
+        band, least = 2 + size // 10, LEAST_COVERAGE * size
+        done = set()
+        for start, _ in votes.most_common():
+            first, end = start - band, start + size + band
+            if start in done or min(end, len(words)) - max(first, 0) < least:
+                continue
+            done.update(range(start - band // 2, start + band // 2 + 1))  # within the band
+            near = numbers[max(first, 0):end]
+            # No alignment can match more words than both have in any order.
+            kinds, needed = self.needs[t]
+            have = np.bincount(near, minlength=len(self.numbers) + 1)[kinds]
+            if np.minimum(have, needed).sum() < least or not self._told(
+                    t, words[max(first, 0):end]):
+                continue
+            near = np.pad(near, (max(-first, 0), max(end - len(words), 0)))
+            a = align(self.templates[t], near)
+            a.first, a.end = a.first + first, a.end + first
+            if a.matched >= least and self._told(t, words[a.first:a.end]):
+                done.update(range(start - size // 2, start + size // 2 + 1))  # would overlap
+                yield 2 * a.matched - size, a.matched / size, t, a.first, a.end
+
+    def _told(self, t: int, words: list[bytes]) -> bool:
+        if not self.telling[t]:
+            return True
+        own = b" %b " % b" ".join(words)
+        return all(phrase in own for phrase in self.telling[t])
+
     def _spans(self, data: bytes, text: str, words: list[bytes], found: list[tuple]) -> list[dict]:
         found.sort(key=lambda m: (-m[0], -m[1], m[3], m[2]))
         taken, kept = np.zeros(len(words) + 1, bool), []
