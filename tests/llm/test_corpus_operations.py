@@ -50,13 +50,14 @@ def brute_force_lines(texts):
     lines = [None if t is None else t.split("\n") for t in texts]
     firsts, removed = {}, [set() for _ in texts]
     for d, own in enumerate(lines):
-        for i in range(len(own or []) - 2):
+        for i in range(max(len(own) - 2, 1) if own else 0):
             window = tuple(own[i:i + 3])
             if not "".join(window).strip(" "):
                 continue
             first = firsts.setdefault(window, (d, i))
             if first != (d, i):
-                removed[d].update(range(max(i, first[1] + 3) if first[0] == d else i, i + 3))
+                removed[d].update(range(max(i, first[1] + 3) if first[0] == d else i,
+                                        i + len(window)))
     return [t if t is None else "\n".join(x for i, x in enumerate(own) if i not in gone)
             for t, own, gone in zip(texts, lines, removed)]
 
@@ -70,6 +71,14 @@ def test_repeated_lines_go_but_their_first_place_stays(spark):
     assert [r.text for r in found.collect()] == brute_force_lines(texts)
 
 
+def test_later_copies_of_short_texts_go(spark):
+    page, pair = words(5, 400), f"{words(6, 60)}\n{words(7, 60)}"
+    rows = docs(spark, [page, pair, page, pair, f"{page}\n", pair.split("\n")[0], page])
+    found = line_windows.drop_repeated_lines(rows, removed_col="gone").orderBy("doc_id").collect()
+    assert [r.gone for r in found] == [0, 0, 1, 2, 0, 0, 1]
+    assert [r.text for r in found] == [page, pair, "", "", f"{page}\n", pair.split("\n")[0], ""]
+
+
 def test_fingerprints_ignore_order_and_add_up(spark):
     a, b = "one. two. three.", "four. five! six?"
     rows = docs(spark, [f"{a}\n{b}", f"{b}\n{a}", a, b, None, "", f"{a}\n{b}\nseven."])

@@ -4,6 +4,9 @@ Every three consecutive lines form a window. A window that occurs more than
 once in the corpus keeps its first occurrence, in the order of document id and
 line number; the lines that later occurrences cover are removed. Every removed
 line therefore still stands in an earlier place.
+
+A text of one or two lines is one window, filled up with marks for the text's
+end. It equals only the windows of texts with the same lines and no others.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ WINDOW = 3
 
 
 def line_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per window of three lines: (doc, line, key_a, key_b).
+    """One row per window: (doc, line, last, key_a, key_b), ``line`` to ``last`` being its lines.
 
     The keys are two independent 64-bit hashes, which together make chance
     collisions negligible at any corpus size. Windows of blank lines only are
@@ -25,14 +28,15 @@ def line_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     rows = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("doc"), F.split(text_col, "\n", -1).alias("lines"))
-    following = [F.slice("lines", k + 1, F.size("lines") - (WINDOW - 1)).alias(f"line{k}")
-                 for k in range(WINDOW)]
-    parts = rows.where(F.size("lines") >= WINDOW).select(
-        "doc", F.posexplode(F.arrays_zip(*following)).alias("line", "w"))
+    # No line is null, so null marks the end of a text; hashes pass over it.
+    following = [F.slice("lines", k + 1, F.greatest(F.size("lines") - (WINDOW - 1), F.lit(1)))
+                 .alias(f"line{k}") for k in range(WINDOW)]
+    parts = rows.select("doc", F.least(F.size("lines"), F.lit(WINDOW)).alias("n"),
+                        F.posexplode(F.arrays_zip(*following)).alias("line", "w"))
     lines = [F.col(f"w.line{k}") for k in range(WINDOW)]
-    return parts.where(F.trim(F.concat(*lines)) != "").select(
-        "doc", "line", F.xxhash64(*lines).alias("key_a"),
-        F.xxhash64(F.lit(WINDOW), *lines).alias("key_b"))
+    return parts.where(F.trim(F.concat_ws("", *lines)) != "").select(
+        "doc", "line", (F.col("line") + F.col("n") - 1).alias("last"),
+        F.xxhash64(*lines).alias("key_a"), F.xxhash64(F.lit(WINDOW), *lines).alias("key_b"))
 
 
 def repeated_ranges(docs: DataFrame, id_col: str = "doc_id",
@@ -49,12 +53,13 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id",
     repeated = stored(windows.groupBy(*keys)
                       .agg(F.min("doc").alias("first_doc"), F.count("*").alias("n"))
                       .where("n > 1").drop("n"), "repeated_windows")
-    found = windows.join(repeated, keys).withColumn(
+    # Dealt by document, as all that follows; by key, one page copied often would fill one task.
+    found = windows.join(repeated, keys).repartition("doc").withColumn(
         "first_line", F.min("line").over(Window.partitionBy(*keys, "doc")))
     # Where an occurrence overlaps the first one itself, the shared lines stay.
     in_first = F.col("doc") == F.col("first_doc")
     covers = found.where(~in_first | (F.col("line") > F.col("first_line"))).select(
-        "doc", (F.col("line") + WINDOW - 1).alias("last"),
+        "doc", "last",
         F.when(in_first, F.greatest("line", F.col("first_line") + WINDOW))
         .otherwise(F.col("line")).alias("first"))
 
@@ -74,8 +79,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with the lines of repeated windows removed from their text.
 
     All rows and columns stay. ``removed_col`` adds the number of lines removed.
-    Texts of fewer than three lines, null texts and rows with a null id are
-    unchanged; a text whose lines all stand earlier becomes empty. Rows that
+    Null texts and rows with a null id are unchanged; a text whose lines all
+    stand earlier becomes empty. A text of one or two lines loses them only if
+    an earlier text consists of the same lines. Rows that
     share an id count as copies of one document and lose the same lines.
     """
     ranges = repeated_ranges(docs, id_col, text_col).select(
