@@ -234,6 +234,12 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert language_id.predict(docs(spark, ["a"]), nothing).first().lang_pred == "und"
 
 
+def test_a_text_with_many_copies_counts_once_among_the_centroids(spark):
+    texts = [words(1, 50)] * 1000 + [words(i, 50) for i in range(2, 9)]
+    centroids = language_id.fit(docs(spark, texts)).centroids
+    assert len({tuple(c) for c in centroids.round(3).tolist()}) == language_id.CENTROIDS
+
+
 def test_licence_notices_are_found_with_their_spans(spark):
     texts = [*ODD, "é, Released under the MIT License! Bye", "this work is licensed under a GNU "
              "general public license (version 3)", "Under the licence of the MIT we released"]

@@ -93,9 +93,9 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Lang
     """Learn from all rows that have a text and a language.
 
     How rare each feature is comes from all of these rows. Each language is
-    clustered in a task of its own from FIT_PER_LANGUAGE of its texts, drawn by a
-    hash of the text. Texts without a letter teach
-    nothing. Without any row the model knows no language.
+    clustered in a task of its own from FIT_PER_LANGUAGE of its distinct texts, drawn
+    by a hash of the text, so that a text with many copies counts once there. Texts
+    without a letter teach nothing. Without any row the model knows no language.
     """
     rows = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
@@ -134,10 +134,11 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Lang
             centroids.astype(np.float32).tolist(), pa.list_(pa.float32()))})
 
     # A hash leaves about twice as many texts per language as are needed; their order decides.
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().toLocalIterator()}
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(
+        F.approx_count_distinct("place").alias("n")).toLocalIterator()}
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items()
                            for x in (lang, min(1.0, (2 * FIT_PER_LANGUAGE + 100) / n))])
-    drawn = rows.where(F.pmod("place", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    drawn = rows.where(F.pmod("place", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).distinct()
     first = Window.partitionBy("lang").orderBy("place", "text")
     sample = drawn.withColumn("__n", F.row_number().over(first)).where(
         F.col("__n") <= FIT_PER_LANGUAGE).select("lang", "text")
