@@ -2,6 +2,9 @@
 
 Each stage takes what the one before has kept. All but the last return the
 columns of ``documents``; the last returns the texts as token ids.
+
+Documents are told apart by their id. Rows without one are left out by the first
+stage. Rows that repeat an id and its text become one row in near-duplicate removal.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from wagelake.llm.stored import stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, and rows without an id."""
     kept = outlier_rules.judged(docs).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi")
 
@@ -34,9 +37,10 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
+    """Keep the first document of each near-duplicate group, in one row."""
     groups = simhash_tree.near_duplicates(docs, words=3, bits=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    first = groups.where("doc_id = component_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wagelake.llm import (
     byte_bpe,
     chat_format,
@@ -240,6 +241,15 @@ def test_a_text_with_many_copies_counts_once_among_the_centroids(spark):
     assert len({tuple(c) for c in centroids.round(3).tolist()}) == language_id.CENTROIDS
 
 
+def test_corpus_keeps_one_of_repeated_rows_and_none_without_id(spark):
+    rows = docs(spark, [words(i, 60) for i in range(30)])
+    twice = rows.union(rows.where("doc_id < 5"))
+    assert corpus_pipeline.near_dedup(spark, twice, "").count() == 30
+    nameless = rows.where("doc_id = 7").withColumn("doc_id", F.lit(None).cast("long"))
+    kept = corpus_pipeline.quality_rules(spark, rows.union(nameless), "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(30))
+
+
 def test_licence_notices_are_found_with_their_spans(spark):
     texts = [*ODD, "é, Released under the MIT License! Bye", "this work is licensed under a GNU "
              "general public license (version 3)", "Under the licence of the MIT we released"]
