@@ -22,6 +22,7 @@ from wagelake.llm import (
     outlier_rules,
     simhash_tree,
     source_mixing,
+    toxic_spans,
     warc,
 )
 from wagelake.llm.slices import slices
@@ -110,6 +111,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.predict(docs, model, keep=["doc_id", "held_out"])
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each document, learned from the labelled two thirds not held out."""
+    docs = read_raw(spark, folder, "documents").select(
+        "doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out"))
+    labels = read_raw(spark, folder, "labels").select("doc_id", "toxic")
+    model = toxic_spans.fit(docs.where("not held_out").join(labels, "doc_id"))
+    found = toxic_spans.score(docs, model, keep=["doc_id", "held_out"])
+    return found.select("doc_id", "held_out", "score",
+                        (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
+
+
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices in all documents, with their spans."""
     return license_scan.scan_licenses(read_raw(spark, folder, "documents"))
