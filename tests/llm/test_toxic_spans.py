@@ -39,7 +39,7 @@ def made_up(seed: int, toxic: bool) -> str:
 def test_held_out_texts_are_told_apart(spark):
     rows = [(k, made_up(k, k % 5 == 0), int(k % 5 == 0), "x") for k in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, spans string")
-    model = ts.fit(docs.where("doc_id < 200"))
+    model = ts.fit(docs, docs.where("doc_id < 200").select("doc_id", "toxic"))
     extra = [(1000, None, None, "x"), (1001, "", None, "x"), (1002, "1 2 3 !", None, "x"),
              (1003, "ZONKISH quub 😀 " + "word " * 30_000 + "quub", None, "x")]
     found = {r.doc_id: r for r in ts.score(docs.union(spark.createDataFrame(extra, docs.schema)),
@@ -57,5 +57,5 @@ def test_held_out_texts_are_told_apart(spark):
 def test_without_labels_nothing_is_toxic(spark):
     rows = spark.createDataFrame([(1, "a b", None), (2, None, 1)], "doc_id long, text string, toxic int")
     for docs in (rows, rows.limit(0)):
-        found = ts.score(rows, ts.fit(docs)).collect()
+        found = ts.score(rows, ts.fit(docs, docs)).collect()
         assert [r.score < 0.01 for r in found] == [True, True]

@@ -113,10 +113,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of each document, learned from the labelled two thirds not held out."""
-    docs = read_raw(spark, folder, "documents").select(
-        "doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out"))
-    labels = read_raw(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxic_spans.fit(docs.where("not held_out").join(labels, "doc_id"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    docs = read_raw(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    model = toxic_spans.fit(docs, read_raw(spark, folder, "labels").where(~held_out))
     found = toxic_spans.score(docs, model, keep=["doc_id", "held_out"])
     return found.select("doc_id", "held_out", "score",
                         (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")

@@ -9,8 +9,7 @@ comes, and the probable ones are the passages to show.
 
 Labels exist for whole texts only. The labelled words that the field learns from
 are made from them: in a toxic text, the words that occur in toxic texts far more
-often than in clean ones, as counted over all labelled texts. All words of clean
-texts count as clean, also those.
+often than in clean ones. All words of clean texts count as clean, also those.
 """
 
 from __future__ import annotations
@@ -38,7 +37,9 @@ FEATURES = 1 << 18
 LIFT = 6.0
 LEAST_G = 9.0
 LEAST_SHARE = 0.03
-#: Labelled texts of each kind that the field is fitted to, at most, drawn by a hash.
+#: Labelled texts of each kind that telling features are found in, at most, drawn by a
+#: hash, and how many of them the field is fitted to.
+DRAWN_TEXTS = 3000
 FIT_TEXTS = 600
 STEPS = 60
 #: Probability from which a word belongs to a passage, and from which it counts for the score.
@@ -180,12 +181,29 @@ def _ascend(gradient, size: int, steps: int, rate: float) -> np.ndarray:
     return x
 
 
-def _fitted(texts: list[str], toxic: np.ndarray, telling: np.ndarray,
-            odds: float) -> ToxicityModel:
+def _telling_features(texts: list[str], toxic: np.ndarray) -> np.ndarray:
+    """The features that tell of toxic texts, by the number of texts that have them."""
+    seen = np.zeros((2, FEATURES))
+    for text, label in zip(texts, toxic.astype(int)):
+        seen[label, list({f for w in set(WORD.findall(text)) for f in features(w)})] += 1
+    clean, bad = seen
+    n_clean, n_bad = (toxic == 0).sum(), (toxic == 1).sum()
+    lift = bad / n_bad / ((clean + 0.5) / n_clean)
+    # What chance would give each kind, were the feature equally frequent in both.
+    fair = (bad + clean) / len(texts)
+    g = 2 * (bad * np.log(np.maximum(bad, 1e-9) / np.maximum(fair * n_bad, 1e-9))
+             + clean * np.log(np.maximum(clean, 1e-9) / np.maximum(fair * n_clean, 1e-9)))
+    return np.flatnonzero((bad > 1) & (bad >= LEAST_SHARE * n_bad) & (lift >= LIFT) & (g >= LEAST_G))
+
+
+def _fitted(texts: list[str], toxic: np.ndarray, odds: float) -> ToxicityModel:
     """Fit the field to the words of labelled texts, then the score to the texts.
 
     ``odds`` are those of toxic to clean among all texts, which the score returns to.
     """
+    telling = _telling_features(texts, toxic)
+    chosen = np.sort(np.concatenate([np.flatnonzero(toxic == k)[:FIT_TEXTS] for k in (0, 1)]))
+    texts, toxic = [texts[k] for k in chosen], toxic[chosen]
     place = {f: k for k, f in enumerate(telling.tolist())}
     known: dict[str, list[int]] = {}
     at, which, labels, ends, n = [], [], [], [], 0
@@ -222,71 +240,50 @@ def _fitted(texts: list[str], toxic: np.ndarray, telling: np.ndarray,
     return ToxicityModel(field.weights, field.bias, field.chain, score)
 
 
-def _telling_features(rows: DataFrame) -> tuple[np.ndarray, float]:
-    """The features that tell of toxic texts, and the odds of toxic to clean texts.
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+        label_col: str = "toxic") -> ToxicityModel:
+    """Learn from the texts that have a label, 1 for toxic and 0 for clean.
 
-    Both come from counts over all labelled texts.
-    """
-    def count(batches):
-        total = np.zeros((2, FEATURES + 1), np.int64)
-        for batch in batches:
-            for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                found = {f for w in set(WORD.findall(text.as_py())) for f in features(w)}
-                total[label, list(found)] += 1
-                total[label, FEATURES] += 1
-        seen = np.flatnonzero(total.any(0))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(seen), pa.array(total[0, seen]), pa.array(total[1, seen])],
-            names=["feature", "clean", "toxic"])
-
-    counts = rows.select("text", "toxic").mapInArrow(
-        count, "feature long, clean long, toxic long").groupBy("feature").agg(
-        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    found = stored(counts, "toxic_features")
-    texts = found.where(F.col("feature") == FEATURES).first()
-    if texts is None or not texts["toxic"] or not texts["clean"]:
-        return np.zeros(0, np.int64), 0.0
-    share = texts["toxic"] / (texts["toxic"] + texts["clean"])
-    lift = F.col("toxic") / texts["toxic"] / ((F.col("clean") + 0.5) / texts["clean"])
-    both = F.col("toxic") + F.col("clean")
-    g = 2 * (F.col("toxic") * F.log(F.col("toxic") / (both * share)) + F.when(
-        F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (both * (1 - share))))
-        .otherwise(0))
-    telling = found.where((F.col("feature") < FEATURES) & (F.col("toxic") > 1)
-                          & (lift >= LIFT) & (g >= LEAST_G)
-                          & (F.col("toxic") >= LEAST_SHARE * texts["toxic"]))
-    found = telling.select("feature").toPandas()["feature"].to_numpy(np.int64)
-    return np.sort(found), texts["toxic"] / texts["clean"]
-
-
-def fit(docs: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Learn from all rows with a text and a label, 1 for toxic and 0 for clean.
-
-    Which features tell of toxic texts comes from all of these rows. The field
-    itself is fitted in one task to FIT_TEXTS distinct texts of each label at
-    most. Without texts of both labels, every text scores 0.
+    DRAWN_TEXTS labels of each kind are drawn by a hash of the id, so that their
+    texts are found in one pass without moving any others, and one task learns
+    from them; equal texts count once. The share of toxic texts comes from all
+    labels. Without texts of both kinds, every text scores 0.
     """
-    rows = docs.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1)).select(
-        F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
-    telling, odds = _telling_features(rows)
-    if not len(telling):
-        return ToxicityModel({}, -30.0, np.zeros((2, 2)), np.array([-30.0, 0.0, 0.0]))
-    drawn = [rows.where(F.col("toxic") == label).distinct()
-             .orderBy(F.xxhash64("text"), "text").limit(FIT_TEXTS) for label in (0, 1)]
+    marked = labels.where(F.col(label_col).isin(0, 1)).select(
+        F.col(id_col).alias("__id"), F.col(label_col).cast("int").alias("__toxic"))
+    n = {r["__toxic"]: r["count"] for r in marked.groupBy("__toxic").count().collect()}
+    odds = n.get(1, 0) / n.get(0, 1)
+    drawn = [marked.where(F.col("__toxic") == label).orderBy(F.xxhash64("__id"), "__id")
+             .limit(DRAWN_TEXTS) for label in (0, 1)]
+    # A stored table of bounded size: Spark sends it to the documents.
+    drawn = stored(drawn[0].union(drawn[1]), "drawn_labels")
 
     def learn(table):
-        model = _fitted(table.column("text").to_pylist(),
-                        table.column("toxic").to_numpy().astype(float), telling, odds)
-        return pa.table({"weights": [list(model.weights.values())], "bias": [model.bias],
-                         "chain": [model.chain.reshape(-1).tolist()],
-                         "score": [model.score_weights.tolist()]})
-
-    found = drawn[0].union(drawn[1]).groupBy().applyInArrow(
-        learn, "weights array<double>, bias double, chain array<double>, score array<double>").first()
-    return ToxicityModel(dict(zip(telling.tolist(), found["weights"])), found["bias"],
+        rows = sorted({(crc32(text.encode("utf-8", "replace")), text, label) for text, label in zip(
+            table.column("text").to_pylist(), table.column("toxic").to_pylist())})
+        toxic = np.array([label for *_, label in rows], float)
+        if len(set(toxic)) < 2:
+            return pa.table({f.name: pa.array([], f.type) for f in MODEL})
+        model = _fitted([text for _, text, _ in rows], toxic, odds)
+        return pa.Table.from_pylist([{
+            "features": list(model.weights), "weights": list(model.weights.values()),
+            "bias": model.bias, "chain": model.chain.reshape(-1).tolist(),
+            "score": model.score_weights.tolist()}], MODEL)
+
+    rows = docs.where(F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("__id"), F.col(text_col).alias("text"))
+    found = rows.join(drawn, "__id").select("text", F.col("__toxic").alias("toxic")).groupBy(
+        ).applyInArrow(learn, "features array<long>, weights array<double>, bias double, "
+                              "chain array<double>, score array<double>").first()
+    if found is None:
+        return ToxicityModel({}, -30.0, np.zeros((2, 2)), np.array([-30.0, 0.0, 0.0]))
+    return ToxicityModel(dict(zip(found["features"], found["weights"])), found["bias"],
                          np.array(found["chain"]).reshape(2, 2), np.array(found["score"]))
 
 
+MODEL = pa.schema([("features", pa.list_(pa.int64())), ("weights", pa.list_(pa.float64())),
+                   ("bias", pa.float64()), ("chain", pa.list_(pa.float64())),
+                   ("score", pa.list_(pa.float64()))])
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()),
                                   T.StructField("end", T.IntegerType())]))
 
