@@ -42,7 +42,7 @@ def skewed(spark, data_root, tmp_path_factory):
     one = moved.dropna().where(F.col("employee_id") == hot).orderBy("salary_id").limit(1)
     copies = one.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(5000)))).drop("k")
     moved.unionByName(copies).write.parquet(f"{out}/salary.parquet")
-    for name in ("employee", "department", "payment_feed"):
+    for name in ("employee", "department", "payment_feed", "department_assignment"):
         spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{out}/{name}.parquet")
     return out
 

@@ -60,6 +60,17 @@ def test_file_manifest_matches_walk(spark, data_root, scratch):
     assert got == want
 
 
+def test_file_manifest_enters_folders_of_any_name(spark, scratch):
+    for k, name in enumerate(["a", "_x", ".y/deep er", "_x/b=1/c"] + [f"many/d{k}" for k in range(70)]):
+        os.makedirs(f"{scratch}/all/{name}")
+        for file in ("part.csv", "_SUCCESS", ".hidden"):
+            with open(f"{scratch}/all/{name}/{file}", "w") as fh:
+                fh.write("x" * k)
+    got = {r.path: r.size_bytes for r in file_manifest(spark, f"{scratch}/all").collect()}
+    assert len(got) == 74 and got[f"file:{scratch}/all/.y/deep er/part.csv"] == 2
+    assert got[f"file:{scratch}/all/_x/b=1/c/part.csv"] == 3
+
+
 def test_catalog_round_trip(spark, data_root, scratch):
     t = load_payroll(spark, f"{data_root}/sf0.001")
     import datetime as dt
@@ -94,6 +105,29 @@ def test_csv_values_are_neither_lost_nor_changed(spark, scratch):
         read_csv(spark, folder, schema=DEPARTMENT)
 
 
+def test_csv_keeps_empty_text_apart_from_null(spark, scratch):
+    rows = [(1, "", None, "a, b"), (2, None, "", 'say "hi", you'), (3, " ", "x\ny", "\u00e9")]
+    employee = spark.createDataFrame(rows, EMPLOYEE)
+    write_csv(employee, f"{scratch}/employee")
+    for schema in (EMPLOYEE, None):
+        assert _sorted(read_csv(spark, f"{scratch}/employee", schema=schema)) == sorted(rows)
+
+
+def test_large_csv_files_without_text_are_split(spark, scratch):
+    salary = spark.range(60_000).selectExpr(
+        "id as salary_id", "id as employee_id", "id as department_id",
+        "cast(id / 100 as decimal(10,2)) as salary_amount", "date'2024-01-31' as salary_date",
+        "timestamp'2024-02-01 00:00:00' as recorded_at")
+    write_csv(salary.coalesce(1), f"{scratch}/salary")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        for schema in (SALARY, None):
+            got = read_csv(spark, f"{scratch}/salary", schema=schema)
+            assert got.rdd.getNumPartitions() > 2 and got.distinct().count() == 60_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_csv_folders_to_gold_twice(spark, data_root, scratch):
     t = load_payroll(spark, f"{data_root}/sf0.001").as_dict()
     for name, table in t.items():

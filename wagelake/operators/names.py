@@ -14,7 +14,7 @@ from wagelake.functions.text import normalized
 from wagelake.operators.cleaning import distinct_rows
 
 
-def _with_normal_form(df: DataFrame, column: str, out: str, collapse_inner: bool) -> DataFrame:
+def with_normal_form(df: DataFrame, column: str, out: str, collapse_inner: bool) -> DataFrame:
     spellings = df.select(column).distinct()
     forms = spellings.select(column, normalized(column, collapse_inner).alias(out))
     return df.join(forms, column)
@@ -34,7 +34,7 @@ def department_name_conflicts(department: DataFrame) -> DataFrame:
     """Normalised department names (trimmed, NFC, lower case) shared by two or more ids."""
     named = department.where(F.col("department_name").isNotNull()).select(
         "department_id", "department_name")
-    named = _with_normal_form(named, "department_name", "normalized_name", False)
+    named = with_normal_form(named, "department_name", "normalized_name", False)
     out = named.groupBy("normalized_name").agg(
         F.count_distinct("department_id").alias("n"),
         F.sort_array(F.collect_set("department_id")).alias("department_ids"),
@@ -50,7 +50,7 @@ def job_title_variants(employee: DataFrame) -> DataFrame:
     """
     titled = distinct_rows(employee.where(F.col("job_title").isNotNull())
                            .select("job_title", "employee_id"))
-    titled = _with_normal_form(titled, "job_title", "normalized_title", True)
+    titled = with_normal_form(titled, "job_title", "normalized_title", True)
     out = titled.groupBy("normalized_title").agg(
         F.count_distinct("job_title").alias("variant_count"),
         F.sort_array(F.collect_set("job_title")).alias("variants"),

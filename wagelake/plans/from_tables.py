@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 from wagelake.functions.columns import with_calendar
 from wagelake.operators import (
     audit,
+    difference,
     enrich,
     feed,
     history,
+    matching,
     names,
+    pay_levels,
     quality,
     reports,
     statistics,
     timeline,
+    workforce,
 )
 from wagelake.operators.cleaning import (
     clean_departments,
@@ -394,6 +398,47 @@ def job_title_variants(spark, data_dir):
     return names.job_title_variants(read_raw(spark, data_dir, "employee"))
 
 
+def misspelt_employees(spark, data_dir):
+    """Pairs of employee names that differ by up to two typing errors."""
+    return matching.misspelt_employees(read_raw(spark, data_dir, "employee"))
+
+
+# --- workforce and pay levels -----------------------------------------------------
+
+def headcount_any_period(spark, data_dir, out: str | None = None):
+    """Employees paid in every span of months, from a summary stored in ``out``."""
+    out = out or run_folder(spark, "pay_gaps")
+    write_layer(workforce.pay_gaps(_kept(spark, data_dir)), out)
+    return workforce.headcount_any_period(read_layer(spark, out))
+
+
+def tenure_survival(spark, data_dir):
+    return workforce.tenure_survival(_kept(spark, data_dir))
+
+
+def department_flow_rank(spark, data_dir):
+    return workforce.department_flow_rank(
+        history.employee_department_history(_kept(spark, data_dir)))
+
+
+def pay_level_changes(spark, data_dir):
+    return pay_levels.pay_level_changes(_kept(spark, data_dir))
+
+
+def explained_pay(spark, data_dir):
+    return pay_levels.explained_pay(_kept(spark, data_dir))
+
+
+def layer_difference(spark, data_dir):
+    """How the silver fact would change if the feed's corrections were merged."""
+    t = load_payroll(spark, data_dir)
+    conformed, _ = feed.conform_feed(read_raw(spark, data_dir, "payment_feed"))
+    merged = feed.merge_payments(t.salary, conformed).withColumnRenamed("updated_at", "recorded_at")
+    return difference.layer_difference(
+        enrich.salary_enriched(t.salary, t.employee, t.department),
+        enrich.salary_enriched(merged.select(*t.salary.columns), t.employee, t.department))
+
+
 # --- payment feed ---------------------------------------------------------------
 
 def payment_feed_conform(spark, data_dir, out_root: str | None = None):

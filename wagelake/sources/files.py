@@ -7,12 +7,12 @@ import sys
 from collections.abc import Iterable
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wagelake.functions.parsing import parser_for
-from wagelake.sources.streams import open_stream
+from wagelake.sources.streams import list_folder, open_stream
 
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
@@ -36,18 +36,40 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
      .partitionBy(*partition_by).parquet(path))
 
 
+MANIFEST = "path string, size_bytes bigint, modified_at timestamp"
+#: Folders among which the listing of a layer is divided.
+LISTED_APART = 64
+
+
+def _listed(batches):
+    """The files of each folder: all below it, or only those right inside it."""
+    import pyarrow as pa
+
+    for batch in batches:
+        for path, deep in zip(*(column.to_pylist() for column in batch.columns)):
+            files = [f for f in list_folder(path, deep) if not f.is_folder
+                     and not f.path.rsplit("/", 1)[-1].startswith((".", "_"))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f.path for f in files], pa.string()),
+                 pa.array([f.size for f in files], pa.int64()),
+                 pa.array([f.modified for f in files], pa.timestamp("us", "UTC"))],
+                names=["path", "size_bytes", "modified_at"])
+
+
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below ``folder`` at any depth: path, size in bytes and modification time.
 
-    Uses the binary-file source with only its metadata columns selected, so
-    no file content is read. Names starting with '.' or '_' are skipped, as
-    Spark's file listing does for all sources.
+    Files whose own name starts with '.' or '_' are left out; folders may have any
+    name. No content is read. The first levels are looked through until there are
+    enough folders, whose files are then listed by as many tasks.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(folder))
-    return files.select(
-        F.col("path"), F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"))
+    around, below = [], [folder]
+    while below and len(below) < LISTED_APART:
+        around += below
+        below = [f.path for parent in below for f in list_folder(parent) if f.is_folder]
+    folders = [(path, False) for path in around] + [(path, True) for path in below]
+    rows = spark.createDataFrame(folders, "path string, deep boolean")
+    return rows.repartition(min(len(folders), LISTED_APART)).mapInArrow(_listed, MANIFEST)
 
 
 def _first_lines(batches):
@@ -77,11 +99,28 @@ def _header_layouts(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInPandas(_first_lines, "file string, header string")
 
 
+#: Stands for quoted empty text while Spark reads a file, since it takes empty text for null.
+#: Private-use characters have no meaning in landed text.
+EMPTY_TEXT = "\ue000"
+
+
+def _text(column: Column) -> Column:
+    return F.when(column == EMPTY_TEXT, "").otherwise(column)
+
+
+def _has_text(schema: T.StructType) -> bool:
+    return any(isinstance(f.dataType, T.StringType) for f in schema.fields)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              sep: str = ",", date_format: str = "yyyy-MM-dd",
              timestamp_format: str | None = None) -> DataFrame:
     """Read CSV files with a header line.
 
+    An empty field is null and a quoted empty one is empty text. Only text can
+    hold line breaks: files without a text column are split among many tasks,
+    others are read by one task each.
+
     Without ``schema`` the types are inferred. With one, values bind to
     columns by the header's names, file by file, so files whose headers list
     the columns in different orders read the same. Values are read as text and
@@ -90,10 +129,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     their text as it is. A column that some files lack is null there; one that
     no file has raises an error.
     """
-    reader = spark.read.option("header", "true").option("sep", sep).option(
-        "recursiveFileLookup", "true")
+    reader = (spark.read.option("header", "true").option("sep", sep).option("escape", '"')
+              .option("emptyValue", EMPTY_TEXT).option("recursiveFileLookup", "true"))
     if schema is None:
-        return reader.option("inferSchema", "true").csv(path)
+        rows = reader.option("inferSchema", "true").option("multiLine", "true").csv(path)
+        if not _has_text(rows.schema):
+            return reader.option("multiLine", "false").schema(rows.schema).csv(path)
+        return rows.select(*[_text(F.col(f"`{f.name}`")).alias(f.name) if isinstance(
+            f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in rows.schema.fields])
     headers = _header_layouts(spark, path)
     # Distinct headers are few, whatever the number of files.
     layouts = {r.header: [n.strip().strip('"').lower() for n in r.header.split(sep)]
@@ -105,7 +148,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     if missing:
         raise ValueError(f"no CSV file in {path} has the columns {', '.join(missing)}")
     width = max(map(len, layouts.values()))
-    rows = (reader.option("multiLine", "true").option("escape", '"')
+    in_files = {name for names in layouts.values() for name in names}
+    # Columns that are not asked for may hold text too.
+    text = _has_text(schema) or bool(in_files - {f.name.lower() for f in schema.fields})
+    rows = (reader.option("multiLine", str(text).lower())
             .schema(", ".join(f"_{i} string" for i in range(width))).csv(path))
     if len(layouts) > 1:
         rows = rows.select("*", F.col("_metadata.file_path").alias("file")).join(headers, "file")
@@ -118,7 +164,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
                 found = column if len(layouts) == 1 else F.when(
                     F.col("header") == header, column).otherwise(found)
         if isinstance(field.dataType, T.StringType):
-            return found
+            return _text(found)
         if isinstance(field.dataType, T.TimestampType) and timestamp_format:
             return F.try_to_timestamp(found, F.lit(timestamp_format))
         return parser_for(field.dataType, (date_format,))(found)
@@ -128,7 +174,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite",
               timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") -> None:
-    """Write CSV files with a header line; nulls are empty fields and text is kept as it is."""
+    """Write CSV files with a header line; text is kept as it is.
+
+    Nulls are empty fields and empty text is a quoted empty one.
+    """
     (df.write.mode(mode).option("header", "true").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("timestampFormat", timestamp_format).option("dateFormat", "yyyy-MM-dd")
