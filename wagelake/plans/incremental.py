@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wagelake.functions.columns import salary_band
 from wagelake.operators.enrich import kept_payments
 from wagelake.schemas import AMOUNT_TYPE, BAND_HIGH, BAND_LOW, ENRICHED_COLUMNS
-from wagelake.sources.files import overwrite_partitions, read_layer
+from wagelake.sources.files import finish_replacement, read_layer, write_layer
 
 
 def refresh_enriched(stored: DataFrame, batch_salary: DataFrame, employee: DataFrame,
@@ -50,11 +50,12 @@ def apply_batch(spark: SparkSession, fact_path: str, batch_salary: DataFrame,
     """Fold a batch into the year-partitioned fact at ``fact_path`` and return the new fact.
 
     The touched years are computed into ``staging_path`` first (cutting the
-    lineage back to the fact being replaced), then swapped in with a dynamic
-    partition overwrite.
+    lineage back to the fact being replaced), then put in place year by year. A run
+    that stopped in between is finished first, so running a batch again is safe.
     """
+    finish_replacement(spark, staging_path, fact_path, ["year"])
     stored = read_layer(spark, fact_path)
     changed = refresh_enriched(stored, batch_salary, employee, department)
-    changed.write.mode("overwrite").parquet(staging_path)
-    overwrite_partitions(read_layer(spark, staging_path), fact_path, ["year"])
+    write_layer(changed, staging_path)
+    finish_replacement(spark, staging_path, fact_path, ["year"])
     return read_layer(spark, fact_path).select(*ENRICHED_COLUMNS)

@@ -143,7 +143,7 @@ class ConflictingKeys(ValueError):
 
 
 def check_copies(tables: dict[str, DataFrame]) -> None:
-    """Fail when a payment or employee id holds rows that are not identical copies.
+    """Fail when an id of one of the raw tables given holds rows that are not identical copies.
 
     Re-sent copies are expected and count once; differing rows under one id
     would otherwise become two kept rows, so the run stops before writing.
@@ -151,6 +151,8 @@ def check_copies(tables: dict[str, DataFrame]) -> None:
     keys = {"salary": "salary_id", "employee": "employee_id", "department": "department_id"}
     found = []
     for name, key in keys.items():
+        if name not in tables:
+            continue
         n, first = conflicting_copies(tables[name], key).agg(F.count("*"), F.min(key)).first()
         if n:
             found.append(f"{n} values of {name}.{key}, the smallest {first}")

@@ -36,6 +36,30 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
      .partitionBy(*partition_by).parquet(path))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists and the job that wrote it finished."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def finish_replacement(spark: SparkSession, staging: str, path: str,
+                       partition_by: list[str]) -> None:
+    """Replace the partitions of the table at ``path`` for which ``staging`` has rows.
+
+    A partition is deleted before its new files arrive, so a stop in between leaves
+    a table without it. Callers therefore call this before they read the table, too:
+    what an earlier run had staged is put in place again. Nothing is
+    left to do once ``staging`` has been emptied, which comes last.
+    """
+    if not is_complete(spark, staging):
+        return
+    staged = read_layer(spark, staging)
+    if staged.isEmpty():
+        return
+    overwrite_partitions(staged, path, partition_by)
+    write_layer(spark.createDataFrame([], staged.schema), staging)
+
+
 MANIFEST = "path string, size_bytes bigint, modified_at timestamp"
 #: Folders among which the listing of a layer is divided.
 LISTED_APART = 64

@@ -18,13 +18,15 @@ def read_jdbc(spark: SparkSession, url: str, table: str, options: dict | None =
     The bounds only decide how the range is split; rows outside them are
     still read by the first and last partitions.
     """
+    if partition_column is not None and not num_partitions:
+        raise ValueError("a partitioned read needs num_partitions")
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     if partition_column is not None:
         reader = (reader.option("partitionColumn", partition_column)
                   .option("lowerBound", lower_bound).option("upperBound", upper_bound)
-                  .option("numPartitions", num_partitions or 1))
+                  .option("numPartitions", num_partitions))
     return reader.load()
 
 

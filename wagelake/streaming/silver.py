@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wagelake.operators.enrich import salary_enriched
 from wagelake.plans.incremental import refresh_enriched
 from wagelake.schemas import DEPARTMENT, EMPLOYEE, SALARY
-from wagelake.sources.files import overwrite_partitions, read_layer, write_layer
+from wagelake.sources.files import finish_replacement, overwrite_partitions, write_layer
 from wagelake.streaming.payments import run_stream
 
 SCHEMAS = {"salary": SALARY, "employee": EMPLOYEE, "department": DEPARTMENT}
@@ -27,10 +27,10 @@ def keep_silver_current(spark: SparkSession, landing: str, output: str, checkpoi
     earlier ones whose employee or department it holds, and these are folded into
     ``output``/fact, which also corrects the totals of the payments there. The
     payments that wait are thus in a table, not in memory, and may wait for any
-    time. Repeating a batch after a stop replaces its arrivals and finds its
-    payments published, so nothing is lost or doubled.
+    time. Repeating a batch after a stop replaces its arrivals, finishes putting the
+    fact's years in place and finds its payments published, so nothing is lost or doubled.
     """
-    arrivals, fact = f"{output}/arrivals", f"{output}/fact"
+    arrivals, fact, staging = (f"{output}/{name}" for name in ("arrivals", "fact", "staging"))
     kinds = []
     for name, schema in SCHEMAS.items():
         reader = spark.readStream.schema(schema)
@@ -46,6 +46,7 @@ def keep_silver_current(spark: SparkSession, landing: str, output: str, checkpoi
 
     def fold_in(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        finish_replacement(session, staging, fact, ["year"])
         overwrite_partitions(batch.withColumn("batch", F.lit(batch_id).cast("long")), arrivals,
                              ["batch", "kind"])
         stored = session.read.schema(stored_schema).parquet(arrivals)
@@ -62,8 +63,8 @@ def keep_silver_current(spark: SparkSession, landing: str, output: str, checkpoi
         published = session.read.schema(none.schema).parquet(fact)
         changed = refresh_enriched(published, affected, arrived("employee"),
                                    arrived("department"))
-        write_layer(changed, f"{output}/staging")
-        overwrite_partitions(read_layer(session, f"{output}/staging"), fact, ["year"])
+        write_layer(changed, staging)
+        finish_replacement(session, staging, fact, ["year"])
 
     writer = arriving.writeStream.foreachBatch(fold_in).option("checkpointLocation", checkpoint)
     return run_stream(writer, processing_time)
