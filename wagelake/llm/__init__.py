@@ -2,8 +2,8 @@
 
 Each module holds one operation on a table of documents, web pages or
 conversations; ``queries`` applies them to whole tables. Task-side Python of
-this package is shipped by value, so executors need only pyspark, pyarrow and
-numpy.
+this package is shipped by value, so executors need only pyspark, pyarrow, numpy
+and xxhash.
 """
 
 import sys

@@ -75,10 +75,13 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id",
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        removed_col: str | None = None) -> DataFrame:
+                        removed_col: str | None = None,
+                        length_col: str | None = None) -> DataFrame:
     """``docs`` with the lines of repeated windows removed from their text.
 
-    All rows and columns stay. ``removed_col`` adds the number of lines removed.
+    All rows and columns stay. ``removed_col`` adds the number of lines removed,
+    in place of a column of that name. ``length_col`` names a column with the
+    text's length, which follows the text where lines go.
     Null texts and rows with a null id are unchanged; a text whose lines all
     stand earlier becomes empty. A text of one or two lines loses them only if
     an earlier text consists of the same lines. Rows that
@@ -95,9 +98,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         lambda s: F.slice(lines, s["a"] + 1, F.greatest(s["b"] - s["a"], F.lit(0)))))
     columns = [F.when(F.col("__ranges").isNull(), F.col(text_col))
                .otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col else F.col(f"`{c}`")
-               for c in docs.columns]
+               for c in docs.columns if c != removed_col]
     if removed_col:
         columns.append(F.coalesce(F.aggregate(
             "__ranges", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1),
             F.lit(0)).alias(removed_col))
-    return joined.select(*columns)
+    columns.append(F.col("__ranges").isNotNull().alias("__changed"))
+    found = joined.select(*columns)
+    if length_col:
+        found = found.withColumn(length_col, F.when(
+            F.col("__changed"), F.length(text_col).cast("long")).otherwise(F.col(length_col)))
+    return found.drop("__changed")

@@ -7,9 +7,9 @@ adding or deleting a paragraph adds or subtracts its vector, without the rest
 of the text.
 
 The lanes are: the number of units; eight lanes of the paragraph's own hash,
-which tell different multisets apart; and 64 lanes to which every sentence of
-the paragraph adds +1 or -1. The squared length of the difference of two such
-sums estimates how many sentences the texts do not share, which gives
+which tell different multisets apart; and 64 lanes to which every unit of
+the paragraph, a few words long, adds +1 or -1. The squared length of the difference of two such
+sums estimates how many units the texts do not share, which gives
 fingerprints a likeness and not only equality.
 """
 
@@ -22,6 +22,10 @@ MODULUS = 1 << 32
 HASHES = 4
 SIGNS = 64
 FIRST_SIGN = 1 + 2 * HASHES
+#: Units end at sentence marks and after words with one of these last letters. The text itself
+#: thus decides where it is cut, also without any mark, and a change moves only the cuts near it.
+UNIT_END = (r"[.!?\n\u3002\uff01\uff1f\uff0c\u3001\u061f\u0964]+|"
+            r"(?<=[enrstENRST\u0430\u0435\u0438\u043e])[^\p{L}\p{N}]*\s[^\p{L}\p{N}]*")
 
 
 def fingerprints(docs: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
@@ -33,7 +37,7 @@ def fingerprints(docs: DataFrame, keys: list[str], text_col: str = "text") -> Da
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     paragraphs = F.split(text, "\n", -1)
-    sentences = F.split(text, r"[.!?\n]+", -1)
+    sentences = F.split(text, UNIT_END, -1)
     units = docs.select(*keys, F.posexplode(F.array(paragraphs, sentences)).alias(
         "__kind", "__units")).select(*keys, "__kind", F.explode("__units").alias("__unit"))
     # Paragraphs fill the hashes and sentences the signs; what is 0 adds nothing below.
@@ -69,7 +73,7 @@ def as_text(lanes: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of sentences that two texts have in common, from 0 to 1.
+    """Estimated share of units that two texts have in common, from 0 to 1.
 
     It compares the squared length of the difference with the squared lengths of
     both vectors of signs. Equal fingerprints give 1; otherwise the estimate's

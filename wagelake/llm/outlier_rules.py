@@ -11,6 +11,10 @@ measures all texts with the estimate so far and takes new moments from the
 closest ones, which never raises the determinant. A step is one aggregate over
 all texts: they are counted by bands of distance, so that the closest share can
 be read off a few hundred bands, whatever a group's size.
+
+Few texts say little about a covariance. Each group's estimate is therefore
+blended with that of its language, and this with that of all texts, with a weight
+that grows smoothly with the group's size.
 """
 
 from __future__ import annotations
@@ -38,8 +42,8 @@ CORE = 0.6
 #: By this much the covariance of that share of normal data in six dimensions falls short.
 CORE_SCALE = 1.594
 STEPS = 8
-#: Groups with fewer texts are pooled: first by language, then all together.
-LEAST_GROUP = 200
+#: A group of so many texts gets half of its estimate from its own texts.
+HALF_OWN = 100
 #: Mahalanobis distance beyond which a text is rejected.
 #: Of normal texts, about one in thirty thousand lies so far out.
 FARTHEST = 5.5
@@ -110,10 +114,11 @@ def statistics() -> list[Column]:
             F.sqrt(F.col("n_repeat_words") / words), F.sqrt(F.col("n_echoes") / words)]
 
 
-def _estimate(mean: np.ndarray, covariance: np.ndarray) -> dict:
-    """An estimate as a row: the centre and the inverse of the covariance, row by row."""
+def _estimate(mean: np.ndarray, covariance: np.ndarray, n: float = 0.0) -> dict:
+    """An estimate from ``n`` texts as a row, with matrices row by row."""
     inverse = np.linalg.inv(covariance + np.diag(np.square(LEAST_SPREAD)))
-    return {"centre": mean.tolist(), "inverse": inverse.reshape(-1).tolist()}
+    return {"n": float(n), "centre": mean.tolist(), "covariance": covariance.reshape(-1).tolist(),
+            "inverse": inverse.reshape(-1).tolist()}
 
 
 def _squared_distance() -> Column:
@@ -126,7 +131,8 @@ def _squared_distance() -> Column:
     return total
 
 
-ESTIMATE = "pool string, centre array<double>, inverse array<double>"
+MATRICES = ("centre", "covariance", "inverse")
+ESTIMATE = f"pool string, n double, {', '.join(f'{m} array<double>' for m in MATRICES)}"
 
 
 def _first_estimates(rows: DataFrame) -> DataFrame:
@@ -148,9 +154,9 @@ def _first_estimates(rows: DataFrame) -> DataFrame:
 
 def _batches(rows: list[dict]):
     if rows:
-        doubles = pa.list_(pa.float64())
         yield pa.RecordBatch.from_pylist(rows, pa.schema(
-            [("pool", pa.string()), ("centre", doubles), ("inverse", doubles)]))
+            [("pool", pa.string()), ("n", pa.float64())]
+            + [(m, pa.list_(pa.float64())) for m in MATRICES]))
 
 
 def _concentrated(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -174,11 +180,40 @@ def _concentrated(rows: DataFrame, estimates: DataFrame) -> DataFrame:
             covariance[i, j] = covariance[j, i] = (
                 values[f"s{i}_{j}"][core].sum() / total - mean[i] * mean[j])
         return pa.Table.from_batches(_batches([{"pool": key[0].as_py()} | _estimate(
-            mean, covariance * CORE_SCALE)]))
+            mean, covariance * CORE_SCALE, n.sum())]))
 
     return bands.groupBy("pool").applyInArrow(run, ESTIMATE)
 
 
+def _blended(groups: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Each group's estimate, blended with those of its language and of all texts."""
+    levels = [estimates.select(F.col("pool").alias(level), F.struct("n", "centre", "covariance")
+                               .alias(f"{level}_estimate")) for level in LEVELS]
+    found = groups.select(*LEVELS)
+    for level, known in zip(LEVELS, levels):
+        found = found.join(known, level)
+
+    def run(batches):
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                blend = None
+                for level in reversed(LEVELS):
+                    own = row[f"{level}_estimate"]
+                    new = np.array(own["centre"] + own["covariance"])
+                    weight = own["n"] / (own["n"] + HALF_OWN)
+                    blend = new if blend is None else weight * new + (1 - weight) * blend
+                out.append({"pool": row[LEVELS[0]]} | _estimate(
+                    blend[:P], blend[P:].reshape(P, P)))
+            yield from _batches(out)
+
+    return found.mapInArrow(run, ESTIMATE)
+
+
+#: The texts that an estimate can be taken from: a source's, a language's, all.
+LEVELS = ("__group", "__lang", "__all")
+
+
 def judged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
            lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """The counts of each text and what the rules say: (id, COUNTS, base_failed, distance, kept).
@@ -195,21 +230,19 @@ def judged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.to_json(F.array(lang_col, source_col)).alias("__group"), *COUNTS,
         base_failed.alias("base_failed"), *[x.alias(f"x{i}") for i, x in enumerate(statistics())]),
         "text_counts")
-    sizes = stored(rows.where("not base_failed").groupBy("__lang", "__group").count(),
-                   "group_sizes")
-    small = F.col("count") < LEAST_GROUP
-    rest = sizes.where(small).groupBy("__lang").agg(F.sum("count").alias("rest"))
-    pools = stored(sizes.join(rest, "__lang", "left").select("__group", F.when(
-        ~small, F.col("__group")).when(F.col("rest") >= LEAST_GROUP, F.col("__lang"))
-        .otherwise("all").alias("pool")), "group_pools")
-    sound = rows.where("not base_failed").join(pools, "__group")
+    groups = stored(rows.where("not base_failed").select("__group", "__lang").distinct()
+                    .withColumn("__all", F.lit("all")), "text_groups")
+    # Every text counts on each level.
+    sound = rows.where("not base_failed").withColumn(
+        "pool", F.explode(F.array("__group", "__lang", F.lit("all"))))
     estimates = stored(_first_estimates(sound), "estimates")
     for _ in range(STEPS):
         estimates = stored(_concentrated(sound, estimates), "estimates")
+    blended = stored(_blended(groups, estimates), "blended_estimates")
 
     evidence = F.col("n_words") / (F.col("n_words") + EVIDENCE)
     distance = F.sqrt(_squared_distance() * evidence)
-    found = rows.join(pools, "__group", "left").join(estimates, "pool", "left").withColumn(
+    found = rows.join(blended.withColumnRenamed("pool", "__group"), "__group", "left").withColumn(
         "distance", F.when(~F.col("base_failed"), distance))
     return found.select(
         id_col, *COUNTS, "base_failed", "distance",

@@ -57,7 +57,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the passages that stand in an earlier one."""
     return line_windows.drop_repeated_lines(read_raw(spark, folder, "documents"),
-                                            removed_col="lines_removed")
+                                            removed_col="lines_removed", length_col="n_chars")
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:

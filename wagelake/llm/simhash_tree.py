@@ -30,8 +30,10 @@ from wagelake.llm.stored import stored
 
 #: Hash seed of the shingles.
 SEED = 42
-#: Fingerprints that the upper trees are fitted to, at most; all are then routed.
+#: The upper trees are fitted to so many fingerprints, or to one in FIT_SHARE if that is
+#: more, so that shards stay of one size; all fingerprints are then routed.
 FIT_ON = 32_768
+FIT_SHARE = 4096
 #: Fingerprints of the fit per shard.
 FIT_PER_SHARD = 32
 #: Fingerprints compared with each other in a leaf.
@@ -172,7 +174,8 @@ def near_links(codes: DataFrame, bits: int) -> DataFrame:
     groups as all pairs would, but a group of n has about n of them.
     """
     reach = bits // 2
-    sample = codes.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(FIT_ON)
+    size = max(FIT_ON, codes.count() // FIT_SHARE)
+    sample = codes.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(size)
     fit = sample.toPandas()["fingerprint"].to_numpy(np.int64)
     trees = [_fit(_half(fit, h), reach, FIT_PER_SHARD) for h in (0, 1)]
 

@@ -9,7 +9,7 @@ other and of how they are partitioned, and a rerun draws the same ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelake.llm.stored import stored
@@ -30,21 +30,21 @@ def smoothed_weights(docs: DataFrame, source_col: str = "source", power: float =
     return sizes.select("source", F.pow(F.col("count").cast("double"), F.lit(power)).alias("weight"))
 
 
-def poisson_table(rate: Column) -> Column:
-    """The distribution function of a Poisson distribution: P(0), P(0 or 1), and so on.
+def poisson_tables(rates: DataFrame) -> DataFrame:
+    """The distribution function for each (source, rate): P(0), P(0 or 1), and so on, as ``steps``.
 
     It ends where what remains is below the resolution of :func:`uniform`.
-    Terms are carried as logarithms, so that no rate underflows.
+    Terms are carried as logarithms, so that no rate underflows. They are rows
+    until the end, so that a table takes time in proportion to its length.
     """
-    length = F.ceil(rate + 12 * F.sqrt(rate) + 40).cast("int")
-    start = F.struct((-rate).alias("log_p"), F.array(F.exp(-rate)).alias("steps"))
-    # One number per possible count; sources are few, so the table stays small.
-    terms = F.transform(F.sequence(F.lit(1), length), lambda k: F.log(rate) - F.log(k))
-    logs = F.aggregate(terms, start, lambda s, t: F.struct(
-        (s["log_p"] + t).alias("log_p"),
-        F.array_append(s["steps"], F.element_at(s["steps"], -1) + F.exp(s["log_p"] + t))
-        .alias("steps")))
-    return logs["steps"]
+    length = F.ceil(F.col("rate") + 12 * F.sqrt("rate") + 40).cast("int")
+    terms = rates.select("source", "rate", F.explode(F.sequence(F.lit(0), length)).alias("k"))
+    upto = Window.partitionBy("source").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    term = F.when(F.col("k") == 0, -F.col("rate")).otherwise(F.log("rate") - F.log("k"))
+    summed = terms.withColumn("log_p", F.sum(term).over(upto)).select(
+        "source", "k", F.sum(F.exp("log_p")).over(upto).alias("step"))
+    return summed.groupBy("source").agg(
+        F.sort_array(F.collect_list(F.struct("k", "step")))["step"].alias("steps"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = 0, size: float = 1.0,
@@ -55,7 +55,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = 0, size: float
     ``weights`` holds (source, weight), in any unit; a source without a positive
     weight gets no documents. ``size`` is the expected number of rows out for
     each row of a weighted source in. Documents without a source form a source
-    of their own. ``copy_col`` names the number of each copy, from 0. Copies of
+    of their own. ``copy_col`` names the number of each copy, from 0, and replaces
+    a column of that name. Copies of
     a row with an equal id are drawn alike.
 
     The order is random over the whole table: rows are dealt to partitions by a
@@ -69,8 +70,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = 0, size: float
     rows, total = sizes.agg(F.sum("count"), F.sum("weight")).first()
     rate = F.lit(size * (rows or 0) / (total or 1.0)) * F.col("weight") / F.col("count")
     # A stored table of one row per source: Spark knows its size when it plans the join.
-    rates = stored(sizes.select(
-        "__source", poisson_table(rate).alias("__steps")), "source_rates")
+    rates = stored(poisson_tables(sizes.select(F.col("__source").alias("source"), rate.alias("rate")))
+                   .select(F.col("source").alias("__source"), F.col("steps").alias("__steps")),
+                   "source_rates")
     drawn = uniform(F.lit(seed), F.col(id_col))
     # The number of steps below the drawn number is its place among them.
     times = (F.array_position(F.sort_array(F.array_append("__steps", drawn)), drawn) - 1).cast("int")
@@ -81,5 +83,5 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = 0, size: float
     order = F.xxhash64(F.lit(seed + 1), F.col(id_col), "__copy")
     mixed = copies.withColumn("__order", order)
     mixed = mixed.repartition("__order").sortWithinPartitions("__order")
-    return mixed.select(*[F.col(f"`{c}`") for c in docs.columns],
+    return mixed.select(*[F.col(f"`{c}`") for c in docs.columns if c != copy_col],
                         *([F.col("__copy").alias(copy_col)] if copy_col else []))
