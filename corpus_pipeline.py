@@ -31,9 +31,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that stand in an earlier document, and documents of which nothing is left."""
-    kept = line_windows.drop_repeated_lines(docs, removed_col="lines_removed")
-    kept = kept.where((F.col("lines_removed") == 0) | (F.trim("text") != "")).drop("lines_removed")
-    return kept.withColumn("n_chars", F.length("text").cast("long"))
+    kept = line_windows.drop_repeated_lines(docs, removed_col="__removed", length_col="n_chars")
+    return kept.where((F.col("__removed") == 0) | (F.trim("text") != "")).drop("__removed")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
