@@ -146,9 +146,9 @@ def department_salary_share(kept: DataFrame) -> DataFrame:
         (F.col("total_salary").cast("double") / grand).alias("salary_share"))
 
 
-def silver_department_totals(silver: DataFrame) -> DataFrame:
-    """Department totals from the published silver table, which has names but no ids."""
-    return salary_metrics(silver, ["department_name"]).select(
+def silver_department_totals(payments: DataFrame) -> DataFrame:
+    """Totals by department name, from kept payments or the published silver table, which has no ids."""
+    return salary_metrics(payments, ["department_name"]).select(
         "department_name", "total_salary", "avg_salary", "payment_count")
 
 

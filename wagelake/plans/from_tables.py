@@ -219,7 +219,7 @@ def salary_gold(spark, data_dir, out: str | None = None):
 
 
 def silver_department_totals(spark, data_dir):
-    return reports.silver_department_totals(salary_silver(spark, data_dir))
+    return reports.silver_department_totals(_kept(spark, data_dir))
 
 
 # --- time lines -------------------------------------------------------------
