@@ -47,6 +47,8 @@ def _cell(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_cell(x) for x in v)
     if isinstance(v, (bool, np.bool_)):

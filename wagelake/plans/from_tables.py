@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wagelake.functions.columns import with_calendar
 from wagelake.operators import (
+    accounting,
     audit,
     difference,
     enrich,
@@ -38,6 +39,7 @@ from wagelake.operators.cleaning import (
 )
 from wagelake.operators.cleaning import drop_incomplete as complete_rows
 from wagelake.operators.cleaning import null_rows as _null_rows
+from wagelake.plans.accounts import post_payments, write_cost_allocation, write_statements
 from wagelake.plans.corrections import run_corrected
 from wagelake.plans.layers import (
     LayerPaths,
@@ -429,14 +431,53 @@ def explained_pay(spark, data_dir):
     return pay_levels.explained_pay(_kept(spark, data_dir))
 
 
+def _corrected_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment table once the feed's corrections are merged into it."""
+    salary = read_raw(spark, data_dir, "salary")
+    conformed, _ = feed.conform_feed(read_raw(spark, data_dir, "payment_feed"))
+    merged = feed.merge_payments(salary, conformed).withColumnRenamed("updated_at", "recorded_at")
+    return merged.select(*salary.columns)
+
+
 def layer_difference(spark, data_dir):
     """How the silver fact would change if the feed's corrections were merged."""
     t = load_payroll(spark, data_dir)
-    conformed, _ = feed.conform_feed(read_raw(spark, data_dir, "payment_feed"))
-    merged = feed.merge_payments(t.salary, conformed).withColumnRenamed("updated_at", "recorded_at")
     return difference.layer_difference(
         enrich.salary_enriched(t.salary, t.employee, t.department),
-        enrich.salary_enriched(merged.select(*t.salary.columns), t.employee, t.department))
+        enrich.salary_enriched(_corrected_salary(spark, data_dir), t.employee, t.department))
+
+
+# --- accounts -----------------------------------------------------------------------
+
+def payroll_ledger(spark, data_dir, out: str | None = None):
+    """Post all payments and their corrections to the ledger in ``out``."""
+    conformed, _ = feed.conform_feed(read_raw(spark, data_dir, "payment_feed"))
+    return post_payments(spark, read_raw(spark, data_dir, "salary"), conformed,
+                         out or run_folder(spark, "payroll_ledger"))
+
+
+def department_cost_allocation(spark, data_dir, out: str | None = None):
+    """Monthly pay shared among the departments that employees were assigned to."""
+    return write_cost_allocation(spark, _kept(spark, data_dir),
+                                 read_raw(spark, data_dir, "department_assignment"),
+                                 out or run_folder(spark, "cost_allocation"))
+
+
+def annual_pay_statements(spark, data_dir, out: str | None = None):
+    """Yearly pay statements, marked where the feed's corrections have changed them."""
+    t = load_payroll(spark, data_dir)
+    corrected = enrich.kept_payments(_corrected_salary(spark, data_dir), t.employee, t.department)
+    return write_statements(spark, _kept(spark, data_dir), corrected, t.employee,
+                            out or run_folder(spark, "pay_statements"))
+
+
+def late_payment_accrual(spark, data_dir, closing_month: dt.date = accounting.CLOSING_MONTH):
+    """Pay months as known at closing, as expected in the end, and as they came out."""
+    return accounting.late_payment_accrual(read_raw(spark, data_dir, "salary"), closing_month)
+
+
+def payroll_change_bridge(spark, data_dir):
+    return accounting.payroll_change_bridge(_kept(spark, data_dir))
 
 
 # --- payment feed ---------------------------------------------------------------
