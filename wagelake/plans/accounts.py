@@ -11,7 +11,6 @@ from wagelake.operators.accounting import (
     ledger_entries,
     pay_statements,
 )
-from wagelake.operators.cleaning import distinct_rows
 from wagelake.operators.feed import merge_payments
 from wagelake.operators.history import payment_version_history
 from wagelake.sources.files import read_layer, write_layer
@@ -52,7 +51,7 @@ def post_payments(spark: SparkSession, salary: DataFrame, conformed: DataFrame,
 
 def unbalanced_payments(ledger: DataFrame, salary: DataFrame, conformed: DataFrame) -> DataFrame:
     """Payments whose ledger entries don't add up to their latest version."""
-    latest = merge_payments(distinct_rows(salary), conformed).where(
+    latest = merge_payments(salary, conformed).where(
         "department_id is not null and salary_amount is not null and salary_date is not null")
     both = ledger.select("salary_id", "amount").unionByName(
         latest.select("salary_id", (-F.col("salary_amount")).alias("amount")))
