@@ -59,3 +59,18 @@ def test_alerts_do_not_depend_on_batches_and_restarts(spark, scratch, rounds):
     found = read_layer(spark, f"{scratch}/alerts").collect()
     got = sorted((r.employee_id, r.last_pay_date, r.alert_at.astimezone(UTC)) for r in found)
     assert got == expected(rows, known) and len(got) > 10
+
+
+def test_payment_that_lands_late_prevents_an_alert_not_yet_due(spark, scratch):
+    """Both employees are paid again in time; one of these records lands after newer ones."""
+    def paid(payment, employee, day):
+        at = dt.datetime.combine(day, dt.time(8), UTC)
+        return (payment, employee, 1, None, day, at)
+
+    employee = spark.createDataFrame([(1, None, None, None), (2, None, None, None)], EMPLOYEE)
+    rounds = [[paid(1, 1, dt.date(2024, 1, 1)), paid(2, 2, dt.date(2024, 1, 1)), paid(3, 2, dt.date(2024, 2, 10))],
+              [paid(4, 1, dt.date(2024, 2, 5)), paid(5, 99, dt.date(2024, 3, 1))]]
+    for rows in rounds:
+        spark.createDataFrame(rows, SALARY).write.mode("append").parquet(f"{scratch}/landing")
+        missing_payment_alerts(spark, f"{scratch}/landing", employee, f"{scratch}/alerts", f"{scratch}/progress")
+    assert read_layer(spark, f"{scratch}/alerts").count() == 0

@@ -2,71 +2,18 @@
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wagelake.streaming.payments import _use_disk_state, payment_stream, run_stream
+from wagelake.sources.files import write_layer
+from wagelake.streaming.payments import payment_stream, run_stream
 
 ALERT_DAYS = 45
-#: How far a payment's record may lag behind others that have already been read.
-LATENESS = "1 millisecond"
-#: Rows that only move the clock are dealt over so many keys.
-CLOCK_KEYS = 64
-
-ALERT = "employee_id bigint, last_pay_date date, alert_at timestamp"
-#: Pay dates that still wait for their alert time, and when each was first recorded.
-WAITING = "dates array<int>, recorded array<bigint>"
 DAY_MS = 86_400_000
-
-
-def due_alerts(waiting: dict[int, int], clock_ms: int, alert_days: int) -> list[int]:
-    """Take the pay dates whose alert time has come out of ``waiting``; return those to report.
-
-    ``waiting`` maps pay dates, in days since 1970, to the millisecond when they
-    were first recorded. A date is reported unless a later one was known in time.
-    """
-    found = []
-    for date in sorted(waiting):
-        alert_ms = (date + alert_days) * DAY_MS
-        if alert_ms > clock_ms:
-            break
-        if not any(other > date and recorded < alert_ms for other, recorded in waiting.items()):
-            found.append(date)
-        del waiting[date]
-    return found
-
-
-def _follower(alert_days: int, slack_ms: int):
-    """The state function: remembers each employee's pay dates and wakes up when one is due."""
-    import pandas as pd
-
-    def follow(key, batches, state):
-        dates, recorded = state.get if state.exists else ([], [])
-        waiting = dict(zip(dates, recorded))
-        if not state.hasTimedOut:
-            for batch in batches:
-                for date, ms in zip(batch["pay_day"], batch["recorded_ms"]):
-                    # Nothing to remember of rows that only move the clock.
-                    if key[1] == 0:
-                        waiting[int(date)] = min(int(ms), waiting.get(int(date), int(ms)))
-        clock_ms = state.getCurrentWatermarkMs() + slack_ms
-        due = due_alerts(waiting, clock_ms, alert_days)
-        if waiting:
-            state.update((list(waiting), list(waiting.values())))
-            alarm = (min(waiting) + alert_days) * DAY_MS - slack_ms - 1
-            state.setTimeoutTimestamp(max(alarm, state.getCurrentWatermarkMs() + 1))
-        elif state.exists:
-            state.remove()
-        if due:
-            days = pd.to_datetime(pd.Series(due), unit="D")
-            yield pd.DataFrame({"employee_id": [key[0]] * len(due), "last_pay_date": days.dt.date,
-                                "alert_at": days + pd.Timedelta(days=alert_days)})
-
-    return follow
+#: Pay dates in days since 1970, and the millisecond when each was first recorded.
+#: The row without an employee holds the clock.
+PAY_DATES = "employee_id bigint, pay_day int, recorded_ms bigint"
 
 
 def missing_payment_alerts(spark: SparkSession, landing: str, employee: DataFrame, output: str,
@@ -78,31 +25,48 @@ def missing_payment_alerts(spark: SparkSession, landing: str, employee: DataFram
     The stream's clock is ``recorded_at``: files have to land in its order. An alert
     is due at 00:00 UTC ``alert_days`` after a pay date that was recorded before
     then, if no later pay date was. Every row moves the clock; only those with a
-    pay date and a known employee can raise or prevent an alert. Each employee has a
-    timer of its own. What is remembered are the pay dates of the last
-    ``alert_days`` only, so state does not grow with history, and it is restored
-    after a stop together with the alerts written.
+    pay date and a known employee can raise or prevent an alert. A row that lands
+    late still counts where the clock has not yet reached the alert time of its pay date.
+
+    Each batch keeps its pay dates and those still waiting in a table below
+    ``checkpoint``, from which the next one goes on, so what is kept does not grow
+    with history. Its alerts are in ``output``/batch=N. Repeating a batch after a stop
+    replaces both, so no alert is lost or doubled.
     """
-    _use_disk_state(spark)
-    known = employee.select("employee_id").where("employee_id is not null").distinct().select(
-        F.col("employee_id").alias("known_id"))
-    rows = payment_stream(spark, landing, max_files_per_trigger).withWatermark(
-        "recorded_at", LATENESS)
-    rows = rows.join(known, F.col("employee_id") == F.col("known_id"), "left")
-    pay_day = F.unix_date("salary_date")
-    recorded_ms = F.unix_millis("recorded_at")
-    counted = F.col("known_id").isNotNull() & F.col("salary_date").isNotNull() & (
-        recorded_ms < (pay_day + alert_days).cast("long") * DAY_MS)
-    keyed = rows.select(
-        F.when(counted, F.col("employee_id")).otherwise(0).alias("employee"),
-        F.when(counted, 0).otherwise(F.pmod(F.xxhash64("salary_id"), F.lit(CLOCK_KEYS)) + 1)
-        .cast("int").alias("part"), "recorded_at", F.coalesce(pay_day, F.lit(0)).alias("pay_day"),
-        recorded_ms.alias("recorded_ms"))
-    # The clock is the latest record less the allowed lateness of one millisecond.
-    alerts = keyed.groupBy("employee", "part").applyInPandasWithState(
-        _follower(alert_days, slack_ms=1), ALERT, WAITING, "append", "EventTimeTimeout")
-    writer = (alerts.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", output))
+    known = employee.select("employee_id").where("employee_id is not null")
+    alert_ms = (F.col("pay_day") + alert_days).cast("long") * DAY_MS
+
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        # Two folders in turn: the one that this batch reads stays as it is.
+        before, after = (f"{checkpoint}/pay_dates/{n % 2}" for n in (batch_id - 1, batch_id))
+        held = (session.read.schema(PAY_DATES).parquet(before) if batch_id
+                else session.createDataFrame([], PAY_DATES))
+        was = held.where("employee_id is null").agg(F.max("recorded_ms")).first()[0]
+        read = batch.agg(F.max(F.unix_millis("recorded_at"))).first()[0]
+        clock = max((ms for ms in (was, read) if ms is not None), default=None)
+        rows = batch.select("employee_id", F.unix_date("salary_date").alias("pay_day"),
+                            F.unix_millis("recorded_at").alias("recorded_ms"))
+        # Earlier batches have decided on the dates whose time had come by their clock.
+        waiting = rows.unionByName(held).where(
+            F.col("employee_id").isNotNull() & (F.col("recorded_ms") < alert_ms)
+            & (F.lit(True) if was is None else alert_ms > was))
+        dates = waiting.groupBy("employee_id", "pay_day").agg(
+            F.min("recorded_ms").alias("recorded_ms")).join(known, "employee_id", "left_semi")
+        now = session.createDataFrame([(None, None, clock)], PAY_DATES)
+        write_layer(dates.unionByName(now), after)
+
+        later = Window.partitionBy("employee_id").orderBy(F.desc("pay_day")).rowsBetween(
+            Window.unboundedPreceding, -1)
+        due = session.read.schema(PAY_DATES).parquet(after).where("employee_id is not null") \
+            .withColumn("next_ms", F.min("recorded_ms").over(later)).where(
+            (alert_ms <= F.lit(clock)) & (F.col("next_ms").isNull() | (F.col("next_ms") >= alert_ms)))
+        write_layer(due.select(
+            "employee_id", F.date_from_unix_date("pay_day").alias("last_pay_date"),
+            F.timestamp_millis(alert_ms).alias("alert_at")), f"{output}/batch={batch_id}")
+
+    writer = payment_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(
+        raise_alerts).option("checkpointLocation", checkpoint)
     return run_stream(writer, processing_time)
 
 
@@ -120,6 +84,3 @@ WHERE recorded_at < alert_at AND alert_at <= (SELECT max(recorded_at) FROM salar
   AND NOT EXISTS (SELECT 1 FROM paid AS l WHERE l.employee_id = p.employee_id
                   AND l.salary_date > p.salary_date AND l.recorded_at < p.alert_at)
 """
-
-# Ship this module's state function by value, so executors need only pyspark, pandas and pyarrow.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
