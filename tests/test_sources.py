@@ -144,3 +144,20 @@ def test_line_breaks_do_not_fit_numbers(spark):
     found = values.select(parse_id("v").alias("i"), parse_amount("v").alias("a")).collect()
     assert [r.i for r in found] == [None, None, 123]
     assert [r.a is None for r in found] == [True, True, False]
+
+
+def test_types_of_one_large_csv_file_are_inferred_by_many_tasks(spark, scratch):
+    from wagelake.sources.files import read_csv, write_csv
+    write_csv(spark.range(20_000).coalesce(1), f"{scratch}/numbers")
+    context, group = spark.sparkContext, f"infer {scratch}"
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    context.setJobGroup(group, group)
+    try:
+        rows = read_csv(spark, f"{scratch}/numbers")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        context.setJobGroup("other", "other")
+    tracker = context.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    assert max(tracker.getStageInfo(s).numTasks for s in stages) > 1
+    assert rows.schema["id"].dataType.simpleString() == "int" and rows.count() == 20_000
