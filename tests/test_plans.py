@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from wagelake.operators import enrich, reports
 from wagelake.sources.tables import load_payroll
 
@@ -22,6 +24,13 @@ def test_enriched_fact_plan(spark, data_root):
     assert "ReusedExchange" in plan
 
 
+def test_totals_of_months_need_no_shuffle_of_their_own(spark, data_root):
+    t = load_payroll(spark, f"{data_root}/sf0.001")
+    plan = _plan(enrich.salary_enriched(t.salary, t.employee, t.department))
+    assert "hashpartitioning(employee_id" in plan
+    assert not re.search(r"hashpartitioning\(employee_id#\d+L?, year#\d+, month#", plan)
+
+
 def test_reports_combine_before_shuffle(spark, data_root):
     t = load_payroll(spark, f"{data_root}/sf0.001")
     kept = enrich.kept_payments(t.salary, t.employee, t.department)
