@@ -85,3 +85,24 @@ def test_silver_stops_on_conflicting_copies(spark, data_root, scratch):
         run_silver(spark, paths, RUN, bronze=bronze)
     import os
     assert not os.path.exists(paths.silver("salary_silver").replace("file:", ""))
+
+
+def test_copies_that_differ_in_which_column_is_null_conflict(spark):
+    import pytest
+
+    from wagelake.plans.layers import ConflictingKeys, check_copies
+    from wagelake.schemas import SALARY
+    rows = [(1, None, 5, None, None, None), (1, 5, None, None, None, None)]
+    with pytest.raises(ConflictingKeys):
+        check_copies({"salary": spark.createDataFrame(rows, SALARY)})
+    check_copies({"salary": spark.createDataFrame(rows[:1] * 2, SALARY)})
+
+
+def test_refresh_prepares_the_batch_once(spark, data_root, scratch):
+    from wagelake.plans.incremental import refresh_enriched
+    t = load_payroll(spark, f"{data_root}/sf0.001")
+    write_layer(salary_enriched(t.salary.limit(0), t.employee, t.department), f"{scratch}/fact")
+    changed = refresh_enriched(read_layer(spark, f"{scratch}/fact"), t.salary, t.employee,
+                               t.department, f"{scratch}/kept")
+    assert not set(changed.inputFiles()) & set(t.salary.inputFiles())
+    assert _sorted(changed) == _sorted(salary_enriched(t.salary, t.employee, t.department))

@@ -1,48 +1,41 @@
 """Incremental refresh of the silver fact with a batch of newly recorded payments.
 
-Only employee-years the batch touches are recomputed: their stored payments
-and the batch's new kept payments are re-totalled and the year partitions
-they live in are rewritten. Untouched employee-years keep their rows. A
-batch whose payments are already stored changes nothing.
+Only the years the batch touches are read and rewritten, with the totals of their
+payments. A batch whose payments are already stored changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelake.functions.columns import salary_band
-from wagelake.operators.enrich import kept_payments
-from wagelake.schemas import AMOUNT_TYPE, BAND_HIGH, BAND_LOW, ENRICHED_COLUMNS
+from wagelake.operators.enrich import (
+    KEPT_COLUMNS,
+    enriched_columns,
+    kept_payments,
+    period_totals,
+)
+from wagelake.schemas import BAND_HIGH, BAND_LOW, ENRICHED_COLUMNS
 from wagelake.sources.files import finish_replacement, read_layer, write_layer
 
 
 def refresh_enriched(stored: DataFrame, batch_salary: DataFrame, employee: DataFrame,
-                     department: DataFrame, low=BAND_LOW, high=BAND_HIGH) -> DataFrame:
+                     department: DataFrame, kept_path: str, low=BAND_LOW, high=BAND_HIGH
+                     ) -> DataFrame:
     """The stored fact after folding in ``batch_salary``, as a full rebuild would give.
 
-    Returns all rows of the batch's years (the partitions to rewrite).
+    Returns all rows of the batch's years (the partitions to rewrite). The batch's
+    kept payments are needed several times and therefore written to ``kept_path`` first.
     """
-    new = kept_payments(batch_salary, employee, department)
+    write_layer(kept_payments(batch_salary, employee, department), kept_path)
+    new = read_layer(stored.sparkSession, kept_path)
     # A payment's copies have its pay date, so only the batch's years can hold them.
     # Naming the years keeps the scan of the fact to their partitions.
     years = [r.year for r in new.select("year").distinct().collect()]
-    in_years = stored.where(F.col("year").isin(years))
-    new = new.join(in_years.select("salary_id"), "salary_id", "left_anti")
-    touched = new.select("employee_id", "year").distinct()
-    keep_as_is = in_years.join(touched, ["employee_id", "year"], "left_anti")
-    redo = in_years.join(touched, ["employee_id", "year"], "left_semi") \
-        .select(*new.columns).unionByName(new)
-    year_w = Window.partitionBy("employee_id", "year")
-    monthly = redo.groupBy("employee_id", "year", "month").agg(
-        F.sum("salary_amount").alias("m"))
-    monthly = monthly.withColumn("y", F.sum("m").over(year_w))
-    redone = redo.join(monthly, ["employee_id", "year", "month"]).select(
-        *new.columns,
-        F.col("m").cast(AMOUNT_TYPE).alias("total_monthly_salary"),
-        F.col("y").cast(AMOUNT_TYPE).alias("yearly_salary"),
-        salary_band("salary_amount", low, high).alias("salary_category"))
-    return keep_as_is.select(*ENRICHED_COLUMNS).unionByName(redone.select(*ENRICHED_COLUMNS))
+    in_years = stored.where(F.col("year").isin(years)).select(*KEPT_COLUMNS)
+    rows = in_years.unionByName(
+        new.join(in_years.select("salary_id"), "salary_id", "left_anti"))
+    return enriched_columns(rows.join(period_totals(rows), ["employee_id", "year"]), low, high)
 
 
 def apply_batch(spark: SparkSession, fact_path: str, batch_salary: DataFrame,
@@ -55,7 +48,8 @@ def apply_batch(spark: SparkSession, fact_path: str, batch_salary: DataFrame,
     """
     finish_replacement(spark, staging_path, fact_path, ["year"])
     stored = read_layer(spark, fact_path)
-    changed = refresh_enriched(stored, batch_salary, employee, department)
+    changed = refresh_enriched(stored, batch_salary, employee, department,
+                               f"{staging_path}-payments")
     write_layer(changed, staging_path)
     finish_replacement(spark, staging_path, fact_path, ["year"])
     return read_layer(spark, fact_path).select(*ENRICHED_COLUMNS)

@@ -55,14 +55,14 @@ def keep_silver_current(spark: SparkSession, landing: str, output: str, checkpoi
         def arrived(name: str, only=F.lit(True)) -> DataFrame:
             return stored.where((F.col("kind") == name) & only).select(f"{name}.*")
 
-        payments = arrived("salary")
+        earlier = arrived("salary", ~new)
         affected = arrived("salary", new)
         for name in ("employee", "department"):
             ids = arrived(name, new).select(f"{name}_id").distinct()
-            affected = affected.unionByName(payments.join(ids, f"{name}_id", "left_semi"))
+            affected = affected.unionByName(earlier.join(ids, f"{name}_id", "left_semi"))
         published = session.read.schema(none.schema).parquet(fact)
         changed = refresh_enriched(published, affected, arrived("employee"),
-                                   arrived("department"))
+                                   arrived("department"), f"{output}/staging-payments")
         write_layer(changed, staging)
         finish_replacement(session, staging, fact, ["year"])
 
