@@ -57,3 +57,21 @@ def test_planning_starts_no_job_and_follows_table_size(spark, data_root, scratch
     grown.write.mode("overwrite").parquet(f"{scratch}/dep")
     large = enrich.paid_with_department(t.salary, spark.read.parquet(f"{scratch}/dep"))
     assert "BuildRight" not in _plan(large)
+
+
+def _shuffle_keys(df) -> list[str]:
+    return re.findall(r"hashpartitioning\(([^)]*)\)", _plan(df))
+
+
+def test_silver_fact_shuffles_payments_once(spark, data_root):
+    t = load_payroll(spark, f"{data_root}/sf0.001")
+    keys = _shuffle_keys(enrich.salary_enriched(t.salary, t.employee, t.department))
+    assert any(k.startswith("year#") for k in keys)
+    assert not any("salary_id#" in k for k in keys)
+
+
+def test_gold_counts_employees_without_a_row_per_month(spark, data_root):
+    t = load_payroll(spark, f"{data_root}/sf0.001")
+    keys = _shuffle_keys(reports.salary_gold(
+        enrich.kept_payments(t.salary, t.employee, t.department)))
+    assert keys and not any("month#" in k for k in keys)
