@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 
-from wagelake.operators import enrich, reports
-from wagelake.sources.tables import load_payroll
+from wagelake.operators import enrich, feed, reports
+from wagelake.sources.tables import load_payroll, read_raw
 
 
 def _plan(df) -> str:
@@ -75,3 +75,10 @@ def test_gold_counts_employees_without_a_row_per_month(spark, data_root):
     keys = _shuffle_keys(reports.salary_gold(
         enrich.kept_payments(t.salary, t.employee, t.department)))
     assert keys and not any("month#" in k for k in keys)
+
+
+def test_merge_shuffles_payments_as_they_are(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    conformed, _ = feed.conform_feed(read_raw(spark, folder, "payment_feed"))
+    assert "partial_max_by" not in _plan(
+        feed.merge_payments(read_raw(spark, folder, "salary"), conformed))
