@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from wagelake.operators import enrich, feed, reports
+from wagelake.operators import enrich, feed, history, reports
 from wagelake.sources.tables import load_payroll, read_raw
 
 
@@ -82,3 +82,10 @@ def test_merge_shuffles_payments_as_they_are(spark, data_root):
     conformed, _ = feed.conform_feed(read_raw(spark, folder, "payment_feed"))
     assert "partial_max_by" not in _plan(
         feed.merge_payments(read_raw(spark, folder, "salary"), conformed))
+
+
+def test_only_movers_payments_are_ordered(spark, data_root):
+    t = load_payroll(spark, f"{data_root}/sf0.001")
+    plan = _plan(history.employee_department_history(
+        enrich.kept_payments(t.salary, t.employee, t.department)))
+    assert plan.index("Window") < plan.index("LeftSemi")
