@@ -72,9 +72,11 @@ def test_silver_fact_shuffles_payments_once(spark, data_root):
 
 def test_gold_counts_employees_without_a_row_per_month(spark, data_root):
     t = load_payroll(spark, f"{data_root}/sf0.001")
-    keys = _shuffle_keys(reports.salary_gold(
-        enrich.kept_payments(t.salary, t.employee, t.department)))
-    assert keys and not any("month#" in k for k in keys)
+    gold = reports.salary_gold(enrich.kept_payments(t.salary, t.employee, t.department))
+    keys = _shuffle_keys(gold)
+    assert keys and not any("month#" in k and "employee_id#" in k for k in keys)
+    # An employee's year takes one number in memory.
+    assert re.search(r"keys=\[employee_id#\d+L?, year#\d+\], functions=\[partial_bit_or\(", _plan(gold))
 
 
 def test_merge_shuffles_payments_as_they_are(spark, data_root):
