@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from wagelake.operators import enrich, feed, history, reports
+from wagelake.operators import audit, enrich, feed, history, reports
 from wagelake.sources.tables import load_payroll, read_raw
 
 
@@ -91,3 +91,16 @@ def test_only_movers_payments_are_ordered(spark, data_root):
     plan = _plan(history.employee_department_history(
         enrich.kept_payments(t.salary, t.employee, t.department)))
     assert plan.index("Window") < plan.index("LeftSemi")
+
+
+def test_period_totals_are_not_shuffled(spark, data_root):
+    t = load_payroll(spark, f"{data_root}/sf0.001")
+    assert "sum(" not in "".join(
+        line for line in _plan(enrich.salary_enriched(t.salary, t.employee, t.department)).split("\n")
+        if "HashAggregate" in line)
+
+
+def test_quarantine_joins_employees_last(spark, data_root):
+    t = load_payroll(spark, f"{data_root}/sf0.001")
+    plan = _plan(audit.payment_quarantine(t.salary, t.employee, t.department))
+    assert re.findall(r"Join \[(\w+)#", plan)[0] == "employee_id"

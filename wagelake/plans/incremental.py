@@ -13,7 +13,7 @@ from wagelake.operators.enrich import (
     KEPT_COLUMNS,
     enriched_columns,
     kept_payments,
-    period_totals,
+    with_period_totals,
 )
 from wagelake.schemas import BAND_HIGH, BAND_LOW, ENRICHED_COLUMNS
 from wagelake.sources.files import finish_replacement, read_layer, write_layer
@@ -35,7 +35,7 @@ def refresh_enriched(stored: DataFrame, batch_salary: DataFrame, employee: DataF
     in_years = stored.where(F.col("year").isin(years)).select(*KEPT_COLUMNS)
     rows = in_years.unionByName(
         new.join(in_years.select("salary_id"), "salary_id", "left_anti"))
-    return enriched_columns(rows.join(period_totals(rows), ["employee_id", "year"]), low, high)
+    return enriched_columns(with_period_totals(rows.repartition("year", "employee_id")), low, high)
 
 
 def apply_batch(spark: SparkSession, fact_path: str, batch_salary: DataFrame,
