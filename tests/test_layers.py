@@ -106,3 +106,14 @@ def test_refresh_prepares_the_batch_once(spark, data_root, scratch):
                                t.department, f"{scratch}/kept")
     assert not set(changed.inputFiles()) & set(t.salary.inputFiles())
     assert _sorted(changed) == _sorted(salary_enriched(t.salary, t.employee, t.department))
+
+
+def test_refresh_names_only_new_payments(spark, data_root, scratch):
+    from wagelake.plans.incremental import refresh_enriched
+    t = load_payroll(spark, f"{data_root}/sf0.001")
+    fact = salary_enriched(t.salary, t.employee, t.department)
+    write_layer(fact, f"{scratch}/fact")
+    changed = refresh_enriched(read_layer(spark, f"{scratch}/fact"), t.salary, t.employee,
+                               t.department, f"{scratch}/batch")
+    assert read_layer(spark, f"{scratch}/batch").columns == t.salary.columns
+    assert _sorted(changed) == _sorted(fact)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagelake.functions.columns import with_calendar
+from wagelake.operators.cleaning import drop_incomplete
 from wagelake.operators.enrich import (
     KEPT_COLUMNS,
     enriched_columns,
@@ -20,21 +22,22 @@ from wagelake.sources.files import finish_replacement, read_layer, write_layer
 
 
 def refresh_enriched(stored: DataFrame, batch_salary: DataFrame, employee: DataFrame,
-                     department: DataFrame, kept_path: str, low=BAND_LOW, high=BAND_HIGH
+                     department: DataFrame, batch_path: str, low=BAND_LOW, high=BAND_HIGH
                      ) -> DataFrame:
     """The stored fact after folding in ``batch_salary``, as a full rebuild would give.
 
     Returns all rows of the batch's years (the partitions to rewrite). The batch's
-    kept payments are needed several times and therefore written to ``kept_path`` first.
+    complete payments are needed twice and therefore written to ``batch_path`` first.
+    They get their names only once those already stored are gone.
     """
-    write_layer(kept_payments(batch_salary, employee, department), kept_path)
-    new = read_layer(stored.sparkSession, kept_path)
+    write_layer(drop_incomplete(batch_salary), batch_path)
+    batch = read_layer(stored.sparkSession, batch_path)
     # A payment's copies have its pay date, so only the batch's years can hold them.
     # Naming the years keeps the scan of the fact to their partitions.
-    years = [r.year for r in new.select("year").distinct().collect()]
+    years = [r.year for r in with_calendar(batch).select("year").distinct().collect()]
     in_years = stored.where(F.col("year").isin(years)).select(*KEPT_COLUMNS)
-    rows = in_years.unionByName(
-        new.join(in_years.select("salary_id"), "salary_id", "left_anti"))
+    new = batch.join(in_years.select("salary_id"), "salary_id", "left_anti")
+    rows = in_years.unionByName(kept_payments(new, employee, department))
     return enriched_columns(with_period_totals(rows.repartition("year", "employee_id")), low, high)
 
 
