@@ -70,6 +70,12 @@ def test_silver_fact_shuffles_payments_once(spark, data_root):
     assert not any("salary_id#" in k for k in keys)
 
 
+def test_silver_fact_orders_payments_once(spark, data_root):
+    t = load_payroll(spark, f"{data_root}/sf0.001")
+    plan = _plan(enrich.salary_enriched(t.salary, t.employee, t.department))
+    assert len(re.findall(r"Window \[row_number\(", plan)) == 1
+
+
 def test_gold_counts_employees_without_a_row_per_month(spark, data_root):
     t = load_payroll(spark, f"{data_root}/sf0.001")
     gold = reports.salary_gold(enrich.kept_payments(t.salary, t.employee, t.department))
