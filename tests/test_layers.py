@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from wagelake.operators.enrich import salary_enriched
+from wagelake.plans import layers
 from wagelake.plans.incremental import apply_batch
 from wagelake.plans.layers import LayerPaths, run_bronze, run_full, run_silver
 from wagelake.sources.files import read_layer, write_layer
@@ -55,6 +56,21 @@ def test_silver_writes_audits_and_quarantine_partition(spark, data_root, scratch
     assert profile["salary_amount"] == t.salary.where("salary_amount is null").count()
 
 
+def test_silver_fact_is_built_without_times_of_record(spark, data_root, scratch, monkeypatch):
+    t = load_payroll(spark, f"{data_root}/odd")
+    used = []
+
+    def fact(salary, *others):
+        used.extend(salary.columns)
+        return salary_enriched(salary, *others)
+
+    monkeypatch.setattr(layers, "salary_enriched", fact)
+    out = run_silver(spark, LayerPaths(scratch), RUN, bronze=t.as_dict())
+    assert used and "recorded_at" not in used
+    assert _sorted(out.salary_enriched) == _sorted(
+        salary_enriched(t.salary, t.employee, t.department))
+
+
 def test_incremental_refresh_equals_rebuild_and_is_idempotent(spark, data_root, scratch):
     t = load_payroll(spark, f"{data_root}/odd")
     cut = F.lit(dt.datetime(2022, 6, 1))
