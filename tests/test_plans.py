@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+from decimal import Decimal
 
 from wagelake.operators import audit, enrich, feed, history, reports
+from wagelake.schemas import DEPARTMENT, EMPLOYEE, SALARY
 from wagelake.sources.tables import load_payroll, read_raw
 
 
@@ -110,3 +113,25 @@ def test_quarantine_joins_employees_last(spark, data_root):
     t = load_payroll(spark, f"{data_root}/sf0.001")
     plan = _plan(audit.payment_quarantine(t.salary, t.employee, t.department))
     assert re.findall(r"Join \[(\w+)#", plan)[0] == "employee_id"
+
+
+def test_quarantine_reads_payments_once_and_spreads_nulls(spark, scratch):
+    # Made-up payments: those without employee or department have the id of a real one.
+    day, amount = dt.date(2024, 1, 31), Decimal(100)
+    rows = [(1, 7, 5, amount, day), (2, None, 5, amount, day), (5, 7, None, amount, day),
+            (7, None, None, amount, day), (8, 9, 5, amount, day), (8, 9, 5, amount, day),
+            (9, 2, 6, amount, day), (10, 7, 6, amount, day), (11, 7, 3, amount, day),
+            (None, None, 5, amount, day)]
+    tables = {
+        "salary": spark.createDataFrame([(*r, dt.datetime(2024, 2, 1)) for r in rows], SALARY),
+        "employee": spark.createDataFrame(
+            [(7, "Ann", "Clerk", "A"), (2, None, "Clerk", "A"), (None, "Bo", "Clerk", "A")], EMPLOYEE),
+        "department": spark.createDataFrame([(5, "Sales"), (6, None)], DEPARTMENT)}
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    found = audit.payment_quarantine(*load_payroll(spark, scratch).as_dict().values())
+    assert len(re.findall(r"FileScan parquet \[salary_id", _plan(found))) == 1
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        (2, "null_field"), (5, "null_field"), (7, "null_field"), (None, "null_field"),
+        (8, "unknown_employee"), (9, "incomplete_employee"), (10, "incomplete_department"),
+        (11, "unknown_department")], key=str)

feed_file_withdrawal: read payments once to find the dropped ones

Symptom: Withdrawing a file builds silver twice, and each time the list of dropped payments read the whole payment table four times.
Evidence: Payments without employee or department took branches of their own around both joins, and each branch scanned the table again. Over 4.5 million payments the query read 110.2 million rows.
Fix: All payments take one path. Where employee or department is null, the payment's own id stands in for it in the joins, so nulls still spread among tasks; such payments are dropped for the null, whatever they meet.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2346 -> 2413 s, shuffle 6.55 -> 6.55 GB, spill 0.00 -> 0.00 GB, read 18.96 -> 12.73 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 11196 -> 11352 s, shuffle 51.01 -> 51.04 GB, spill 0.00 -> 0.00 GB, read 117.93 -> 78.68 GB, longest task 25 -> 33 s, peak JVM execution memory of a task 596 -> 596 MB.

@@ -68,10 +68,14 @@ def payment_quarantine(salary: DataFrame, employee: DataFrame, department: DataF
     """Every payment the silver cleaning drops, with the first reason that applies."""
     emp = _key_flags(employee, "employee_id", "emp_complete")
     dep = _key_flags(department, "department_id", "dep_complete")
-    pay = salary.withColumn("complete", all_present(salary))
+    # A payment without employee or department is dropped for that null, whatever it meets
+    # in the joins. Its own id takes the place of the null there, as all nulls would
+    # otherwise go to one task.
+    pay = salary.select(
+        "salary_id", all_present(salary).alias("complete"),
+        *[F.coalesce(key, "salary_id").alias(key) for key in ("employee_id", "department_id")])
     # Departments are few and come first, so that payments meet employees without their ids.
-    pay = _attach(pay, dep, "department_id")
-    pay = _attach(pay, emp, "employee_id")
+    pay = pay.join(dep, "department_id", "left").join(emp, "employee_id", "left")
     reason = (
         F.when(~F.col("complete"), "null_field")
         .when(F.col("emp_complete").isNull(), "unknown_employee")
