@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from wagelake.schemas import DEPARTMENT, EMPLOYEE, SALARY
 from wagelake.sources.files import read_layer
 from wagelake.sources.tables import load_payroll
 from wagelake.streaming import payments
+from wagelake.streaming.silver import keep_silver_current
 
 
 def _land_in_rounds(spark, data_root, scratch, job):
@@ -55,3 +58,33 @@ def test_late_routing_once_per_payment(spark, data_root, scratch):
         "salary_date is not null and datediff(to_date(recorded_at), salary_date) >= 30")
     assert {r[0] for r in out.select("salary_id").collect()} == \
         {r[0] for r in late.select("salary_id").collect()}
+
+
+def test_waiting_payments_are_brought_up_once(spark, scratch):
+    """Payments whose employee and department arrive together are folded in by one row each."""
+    landing, out = f"{scratch}/landing", f"{scratch}/silver"
+
+    def arrive(salary=(), employee=(), department=()):
+        for name, rows, schema in (("salary", salary, SALARY), ("employee", employee, EMPLOYEE),
+                                   ("department", department, DEPARTMENT)):
+            spark.createDataFrame([*rows], schema).coalesce(1).write.mode("append").parquet(
+                f"{landing}/{name}")
+        keep_silver_current(spark, landing, out, f"{scratch}/checkpoint")
+
+    def published():
+        fact = read_layer(spark, f"{out}/fact").select("salary_id", "yearly_salary")
+        return sorted((r[0], int(r[1])) for r in fact.collect())
+
+    def paid(number, employee, department):
+        return (number, employee, department, Decimal(number), dt.date(2024, 1, 31),
+                dt.datetime(2024, 2, 1))
+
+    arrive([paid(1, 1, 1), paid(2, 1, 2), paid(3, 2, 1), paid(4, None, 1),
+            paid(5, 1, None), paid(6, 3, 3)])
+    arrive(employee=[(1, "Ann", "Clerk", "A"), (None, "Bo", "Clerk", "A")],
+           department=[(1, "Sales")])
+    assert published() == [(1, 1)]
+    brought_up = read_layer(spark, f"{out}/staging-payments").select("salary_id")
+    assert sorted(r[0] for r in brought_up.collect()) == [1, 2, 3]
+    arrive([paid(1, 1, 1)], [(2, "Cy", "Clerk", "A")], [(2, "Stock")])
+    assert published() == [(1, 3), (2, 3), (3, 3)]

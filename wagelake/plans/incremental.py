@@ -6,7 +6,7 @@ payments. A batch whose payments are already stored changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wagelake.functions.columns import with_calendar
@@ -27,15 +27,17 @@ def refresh_enriched(stored: DataFrame, batch_salary: DataFrame, employee: DataF
     """The stored fact after folding in ``batch_salary``, as a full rebuild would give.
 
     Returns all rows of the batch's years (the partitions to rewrite). The batch's
-    complete payments are needed twice and therefore written to ``batch_path`` first.
+    complete payments are written to ``batch_path`` first, which also tells their years.
     They get their names only once those already stored are gone.
     """
-    write_layer(drop_incomplete(batch_salary), batch_path)
+    written = Observation()
+    dated = with_calendar(drop_incomplete(batch_salary)).observe(
+        written, F.collect_set("year").alias("years"))
+    write_layer(dated.select(*batch_salary.columns), batch_path)
     batch = read_layer(stored.sparkSession, batch_path)
     # A payment's copies have its pay date, so only the batch's years can hold them.
     # Naming the years keeps the scan of the fact to their partitions.
-    years = [r.year for r in with_calendar(batch).select("year").distinct().collect()]
-    in_years = stored.where(F.col("year").isin(years)).select(*KEPT_COLUMNS)
+    in_years = stored.where(F.col("year").isin(written.get["years"])).select(*KEPT_COLUMNS)
     new = batch.join(in_years.select("salary_id"), "salary_id", "left_anti")
     rows = in_years.unionByName(kept_payments(new, employee, department))
     return enriched_columns(with_period_totals(rows.repartition("year", "employee_id")), low, high)

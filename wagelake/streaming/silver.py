@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wagelake.operators.cleaning import drop_incomplete
 from wagelake.operators.enrich import salary_enriched
 from wagelake.plans.incremental import refresh_enriched
 from wagelake.schemas import DEPARTMENT, EMPLOYEE, SALARY
@@ -55,11 +56,14 @@ def keep_silver_current(spark: SparkSession, landing: str, output: str, checkpoi
         def arrived(name: str, only=F.lit(True)) -> DataFrame:
             return stored.where((F.col("kind") == name) & only).select(f"{name}.*")
 
-        earlier = arrived("salary", ~new)
-        affected = arrived("salary", new)
-        for name in ("employee", "department"):
+        # One pass over earlier payments finds those that either table's new rows name.
+        # Incomplete ones are never published; without them, no null is joined.
+        earlier = drop_incomplete(arrived("salary", ~new))
+        for name in ("department", "employee"):
             ids = arrived(name, new).select(f"{name}_id").distinct()
-            affected = affected.unionByName(earlier.join(ids, f"{name}_id", "left_semi"))
+            earlier = earlier.join(ids.withColumn(f"new_{name}", F.lit(True)), f"{name}_id", "left")
+        named = earlier.where("new_department or new_employee").select(*SALARY.names)
+        affected = arrived("salary", new).unionByName(named)
         published = session.read.schema(none.schema).parquet(fact)
         changed = refresh_enriched(published, affected, arrived("employee"),
                                    arrived("department"), f"{output}/staging-payments")
